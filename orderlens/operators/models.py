@@ -134,15 +134,16 @@ def _fill_numeric(df: DataFrame) -> DataFrame:
 def retention_encoder(features_90: DataFrame) -> PipelineModel:
     """Fit the encoding: numeric inputs, then one 0/1 column per payment type and category.
 
-    Levels are sorted by code point and all of them are kept; an unseen
-    level encodes as all zeros.
+    Levels are sorted by code point and all of them are kept: the indexer
+    reserves one extra index for unseen levels and ``dropLast`` removes
+    exactly that slot, so an unseen level encodes as all zeros.
     """
     stages = [
         StringIndexer(inputCols=RETENTION_CATEGORICAL, outputCols=[f"{c}__idx" for c in RETENTION_CATEGORICAL],
                       stringOrderType="alphabetAsc", handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}__idx" for c in RETENTION_CATEGORICAL],
                       outputCols=[f"{c}__vec" for c in RETENTION_CATEGORICAL],
-                      dropLast=True, handleInvalid="keep"),
+                      dropLast=True),
         VectorAssembler(inputCols=RETENTION_NUMERIC + [f"{c}__vec" for c in RETENTION_CATEGORICAL],
                         outputCol="features"),
     ]
@@ -170,6 +171,9 @@ def retention_model_matrix(features_90: DataFrame, label: str = "repeat_within_9
     encoder = retention_encoder(features_90)
     names = encoded_feature_names(encoder)
     encoded = encoder.transform(_fill_numeric(features_90))
+    width = encoded.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
+    if width is not None and width != len(names):
+        raise AssertionError(f"encoded width {width} does not match {len(names)} names")
     return encoded.select(
         "customer_unique_id",
         vector_to_array("features").alias("features"),

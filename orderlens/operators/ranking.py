@@ -132,22 +132,35 @@ def _straddle_offsets(staged: DataFrame, partition_by: Sequence[str], boundaries
     else:
         subset = staged
     sizes = subset.groupBy(_BUCKET, *partition_by).agg(*measures).collect()
+    offset_types = [T.LongType() if wt is None else staged.schema[wt].dataType for wt in weights]
+    zeros = [_zero(t) for t in offset_types]
     running: dict[tuple, list] = {}
     rows = []
     for r in sorted(sizes, key=lambda r: (tuple(r[c] for c in partition_by), r[_BUCKET])):
         g = tuple(r[c] for c in partition_by)
-        before = running.get(g, [0] * len(weights))
+        before = running.get(g, list(zeros))
         rows.append((r[_BUCKET], *g, *before))
-        running[g] = [b + (r[f"_size{i}"] or 0) for i, b in enumerate(before)]
+        running[g] = [b + (r[f"_size{i}"] if r[f"_size{i}"] is not None else zeros[i])
+                      for i, b in enumerate(before)]
     schema = T.StructType(
         [T.StructField(_BUCKET, T.IntegerType())]
         + [staged.schema[c] for c in partition_by]
-        + [T.StructField(f"{_OFFSET}{i}", T.LongType() if wt is None else staged.schema[wt].dataType)
-           for i, wt in enumerate(weights)]
+        + [T.StructField(f"{_OFFSET}{i}", t) for i, t in enumerate(offset_types)]
     )
     return spark.createDataFrame(rows, schema)
 
 
+def _zero(dtype: T.DataType):
+    """Additive zero of the Python type Spark uses for ``dtype``."""
+    if isinstance(dtype, T.DecimalType):
+        from decimal import Decimal
+
+        return Decimal(0)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return 0.0
+    return 0
+
+
 def global_rank(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                 out: str = "rank", **kwargs) -> DataFrame:
     """1-based row number in ascending ``(partition_by, order_by)`` order, exact at any size."""
