@@ -359,3 +359,19 @@ def _marker(spark: SparkSession, path: str) -> dict | None:
         return _read_json(spark, path)
     except AnalysisException:
         return None
+
+
+def repeat_180_model_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out metrics of the three 180-day repeat candidates, best first."""
+    out_dir = _out(spark, out_dir, "repeat_180_model_comparison")
+    repeat_180_train_score(spark, data_dir, out_dir)
+    table = spark.read.parquet(_path(out_dir, "repeat_model_comparison")).select(
+        "model", "accuracy", "precision", "recall", "f1_score", "roc_auc")
+    return _ordered_comparison(table, list(CHURN_MODELS))
+
+
+def retention_class_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-class report of the 90-day retention forest on held-out persons."""
+    out_dir = _out(spark, out_dir, "retention_class_report")
+    retention_90_train_score(spark, data_dir, out_dir)
+    return spark.read.parquet(_path(out_dir, "retention_class_report"))

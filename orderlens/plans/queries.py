@@ -375,3 +375,8 @@ def approx_rfm_segments(spark: SparkSession, data_dir: str, rank_error: float =
     from orderlens.operators.segments import approx_rfm
 
     return approx_rfm(persons(spark, data_dir), rank_error)
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of every raw table found, without writing anything."""
+    return qa.dataset_summary(load_catalog(spark, data_dir))
