@@ -148,18 +148,19 @@ def best_churn_model(spark: SparkSession, out_dir: str) -> tuple[str, PipelineMo
 
 
 def churn_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       threshold: float = DEFAULTS.probability_threshold) -> DataFrame:
+                       threshold: float = DEFAULTS.probability_threshold,
+                       rfm: DataFrame | None = None) -> DataFrame:
     """Score every person with the saved best churn model; write the scored table and high-risk list.
 
-    Trains and saves the model first when ``out_dir`` holds none yet.
+    Trains and saves the model first when ``out_dir`` holds none yet. ``rfm``
+    may pass an already written segment table.
     """
     out_dir = _out(spark, out_dir, "churn_risk_scoring")
-    seg_path = _path(out_dir, "rfm_customer_segments")
     try:
         best, model = best_churn_model(spark, out_dir)
-        rfm = spark.read.parquet(seg_path)
+        rfm = rfm if rfm is not None else spark.read.parquet(_path(out_dir, "rfm_customer_segments"))
     except AnalysisException:
-        rfm = rfm_segment_build(spark, data_dir, out_dir)
+        rfm = rfm if rfm is not None else rfm_segment_build(spark, data_dir, out_dir)
         churn_model_train_select(spark, data_dir, out_dir, rfm=rfm)
         best, model = best_churn_model(spark, out_dir)
     labelled = sg.add_churn_label(rfm)
@@ -305,7 +306,9 @@ def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stages = [
         ("raw_ingest", lambda d: raw_ingest(spark, data_dir, d)),
         ("rfm_segment_build", lambda d: rfm_segment_build(spark, data_dir, d)),
-        ("churn_risk_scoring", lambda d: churn_risk_scoring(spark, data_dir, d)),
+        ("churn_risk_scoring", lambda d: churn_risk_scoring(
+            spark, data_dir, d,
+            rfm=spark.read.parquet(_path(out_dir, "rfm_segment_build", "rfm_customer_segments")))),
         ("retention_90_train_score", lambda d: retention_90_train_score(spark, data_dir, d)),
     ]
     if with_repeat_180:
