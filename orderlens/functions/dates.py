@@ -13,8 +13,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, read from its fields.
+
+    Built from the calendar fields, so the result is the same in every
+    session time zone; casting a zone-less value to an instant would pass it
+    through the session zone and shift differences across daylight-saving
+    changes.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.hour(c).cast("bigint") * 3600 + F.minute(c).cast("bigint") * 60
+    micros_in_minute = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint")
+    return days * F.lit(MICROS_PER_DAY) + seconds * F.lit(1_000_000) + micros_in_minute
+
+
 def _micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return ntz_micros(end) - ntz_micros(start)
 
 
 def floored_days(start: Column | str, end: Column | str) -> Column:

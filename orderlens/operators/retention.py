@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULTS
 from orderlens.functions import weekday_monday0
-from orderlens.functions.dates import MICROS_PER_DAY, floored_days
+from orderlens.functions.dates import MICROS_PER_DAY, floored_days, ntz_micros
 from orderlens.operators import features as fe
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.operators.ranking import global_rank
@@ -80,7 +80,7 @@ def censor_observed(df: DataFrame, orders: DataFrame, days: int,
     all orders, with or without a person.
     """
     ref = fe.reference_date(orders)
-    elapsed = F.timestamp_diff("MICROSECOND", F.col(ts), F.col("reference_date"))
+    elapsed = ntz_micros("reference_date") - ntz_micros(ts)
     return (df.crossJoin(ref).where(elapsed >= F.lit(days * MICROS_PER_DAY))
             .drop("reference_date"))
 
@@ -138,7 +138,9 @@ def first_order_features_90(orders: DataFrame, customers: DataFrame, items: Data
     ``order_value`` and ``n_items`` stay null for an order without items.
     """
     label_col = f"repeat_within_{days}"
-    cohort = repeat_purchase_label(orders, customers, days, label_col)
+    # The cohort feeds six semi-joins; writing it once keeps the two order
+    # aggregations that define it from running again for each of them.
+    cohort = materialize(repeat_purchase_label(orders, customers, days, label_col))
     ids = cohort.select(F.col("first_order_id").alias("order_id"))
 
     def for_cohort(child: DataFrame) -> DataFrame:
@@ -185,7 +187,7 @@ def first_order_features_180(orders: DataFrame, customers: DataFrame, items: Dat
     median over the cohort.
     """
     label_col = "repeat_purchase_180d" if days == 180 else f"repeat_purchase_{days}d"
-    cohort = repeat_purchase_label(orders, customers, days, label_col, first_id="order_id")
+    cohort = materialize(repeat_purchase_label(orders, customers, days, label_col, first_id="order_id"))
     ids = cohort.select("order_id")
 
     def for_cohort(child: DataFrame) -> DataFrame:
