@@ -83,14 +83,21 @@ def _subset_strategy(n_features: int) -> str:
     return str(max(1, int(math.sqrt(n_features))))
 
 
+#: Tree training setting that changes speed, not the fitted model: a larger
+#: per-executor budget lets each pass over the data split more nodes.
+TREE_SPEED = {"maxMemoryInMB": 1024}
+
+
 def churn_candidates(n_train: int, n_features: int = 3, seed: int = DEFAULTS.seed) -> dict:
     """Logistic regression, a depth-5 tree and a 200-tree forest, in comparison order."""
     return {
         "logistic_regression": LogisticRegression(maxIter=1000, regParam=1.0 / max(n_train, 1),
                                                   elasticNetParam=0.0, standardization=False),
-        "decision_tree": DecisionTreeClassifier(maxDepth=5, maxBins=1024, impurity="gini", seed=seed),
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, maxBins=1024, impurity="gini", seed=seed,
+                                                **TREE_SPEED),
         "random_forest": RandomForestClassifier(numTrees=200, maxDepth=8, maxBins=256, seed=seed,
-                                                featureSubsetStrategy=_subset_strategy(n_features)),
+                                                featureSubsetStrategy=_subset_strategy(n_features),
+                                                **TREE_SPEED),
     }
 
 
@@ -100,10 +107,11 @@ def repeat_candidates(n_train: int, n_features: int = 8, seed: int = DEFAULTS.se
         "logistic_regression": LogisticRegression(maxIter=1000, regParam=1.0 / max(n_train, 1),
                                                   elasticNetParam=0.0, standardization=False),
         "decision_tree": DecisionTreeClassifier(maxDepth=16, minInstancesPerNode=50, maxBins=256,
-                                                seed=seed),
+                                                seed=seed, **TREE_SPEED),
         "random_forest": RandomForestClassifier(numTrees=300, maxDepth=8, minInstancesPerNode=30,
                                                 maxBins=256, seed=seed,
-                                                featureSubsetStrategy=_subset_strategy(n_features)),
+                                                featureSubsetStrategy=_subset_strategy(n_features),
+                                                **TREE_SPEED),
     }
 
 
@@ -196,7 +204,8 @@ def retention_forest(n_features: int, seed: int = DEFAULTS.seed) -> RandomForest
     """300 trees of depth 8 on weighted rows."""
     return RandomForestClassifier(numTrees=300, maxDepth=8, maxBins=256, seed=seed,
                                   featureSubsetStrategy=_subset_strategy(n_features),
-                                  weightCol="weight", labelCol="label", featuresCol="features")
+                                  weightCol="weight", labelCol="label", featuresCol="features",
+                                  **TREE_SPEED)
 
 
 # Scoring and importances ---------------------------------------------------

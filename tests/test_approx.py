@@ -2,14 +2,12 @@
 
 import os
 
-import duckdb
 import numpy as np
 import pytest
 
 import oracle
 from orderlens.plans import queries as q
 
-SQL = os.path.join(os.path.dirname(__file__), "..", "orderlens", "plans", "sql")
 
 
 @pytest.fixture(scope="module")
