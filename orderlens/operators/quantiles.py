@@ -28,12 +28,14 @@ def _positions(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                    counts: dict[str, int] | None = None,
                     **bucket_kwargs) -> dict[str, list[float | None]]:
     """Linearly interpolated percentiles of each column, nulls skipped.
 
     Position ``p (n - 1)`` in the sorted non-null values (0-based); the
     result interpolates between the two neighbouring order statistics as
     ``lo + (hi - lo) * fraction``. An all-null column gives ``None``s.
+    When ``counts`` is given it receives each column's non-null count.
     """
     columns = list(columns)
     long = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
@@ -44,6 +46,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
                                                F.count(F.lit(1)).alias("distinct")).collect()
     totals = {r["column_name"]: r["n"] for r in stats}
     distinct = sum(r["distinct"] for r in stats)
+    if counts is not None:
+        counts.update({c: totals.get(c, 0) for c in columns})
     wanted: dict[str, list[tuple[int, int, float]]] = {
         c: _positions(totals[c], probs) for c in columns if totals.get(c)
     }

@@ -40,8 +40,11 @@ def rfm_segments(customer_features: DataFrame, **bucket_kwargs) -> DataFrame:
     and the rank each read it.
     """
     base = rfm_base(customer_features)
-    edges = exact_quantiles(base, ["Recency", "Monetary"], QUINTILE_EDGES, **bucket_kwargs)
-    return _score(base, edges, **bucket_kwargs)
+    counts: dict[str, int] = {}
+    edges = exact_quantiles(base, ["Recency", "Monetary"], QUINTILE_EDGES, counts=counts,
+                            **bucket_kwargs)
+    # Spend is filled with 0 and never null, so its count is the person count.
+    return _score(base, edges, n=counts["Monetary"], **bucket_kwargs)
 
 
 def approx_rfm(customer_features: DataFrame, rank_error: float = 0.001, **bucket_kwargs) -> DataFrame:
@@ -58,8 +61,8 @@ def approx_rfm(customer_features: DataFrame, rank_error: float = 0.001, **bucket
     return _score(base, edges, **bucket_kwargs)
 
 
-def _score(base: DataFrame, edges: dict, **bucket_kwargs) -> DataFrame:
-    n = base.count()
+def _score(base: DataFrame, edges: dict, n: int | None = None, **bucket_kwargs) -> DataFrame:
+    n = base.count() if n is None else n
     ranked = global_rank(base, ["Frequency", "customer_unique_id"], out="_f_rank", n=n,
                          **bucket_kwargs)
     scored = ranked.withColumns({
