@@ -133,9 +133,10 @@ def incomplete_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return qa.incomplete_rows(tables(spark, data_dir, "shop_orders")["shop_orders"])
 
 
-def table_preview(spark: SparkSession, data_dir: str, n: int = 500) -> DataFrame:
-    """The first ``n`` orders by order id."""
-    return st.top_k(tables(spark, data_dir, "shop_orders")["shop_orders"], n, F.asc("order_id"))
+def table_preview(spark: SparkSession, data_dir: str, n: int = 500, table: str = "shop_orders",
+                  key: str = "order_id") -> DataFrame:
+    """The first ``n`` rows of a table in ``key`` order (a bounded top-n)."""
+    return st.top_k(tables(spark, data_dir, table)[table], n, F.asc(key))
 
 
 def customer_state_list(spark: SparkSession, data_dir: str) -> DataFrame:
