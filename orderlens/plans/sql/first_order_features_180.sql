@@ -27,7 +27,7 @@ wide AS (
   SELECT c.customer_unique_id, c.order_id,
          CAST(ov.order_value AS DOUBLE) AS first_order_value,
          CAST(floor((epoch_us(o.order_delivered_customer_date) - epoch_us(o.order_purchase_timestamp)) / 86400000000.0) AS DOUBLE) AS first_delivery_days,
-         CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1.0 ELSE 0.0 END AS first_late_delivery,
+         CAST(CASE WHEN o.order_delivered_customer_date > o.order_estimated_delivery_date THEN 1.0 ELSE 0.0 END AS DOUBLE) AS first_late_delivery,
          (epoch_us(o.order_approved_at) - epoch_us(o.order_purchase_timestamp)) / 3600000000.0 AS first_approval_time_hours,
          CAST(fr.score AS DOUBLE) AS first_review_score,
          CAST(mi.inst AS DOUBLE) AS first_payment_installments,

@@ -43,13 +43,28 @@ def normalised_rows(rows, digits: int = 6) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
+_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+          "timestamp_ntz": "TIMESTAMP", "boolean": "BOOLEAN", "date": "DATE"}
+
+
+def _spark_type(simple: str) -> str:
+    if simple.startswith("decimal"):
+        return simple.upper()
+    return _TYPES.get(simple, simple.upper())
+
+
 def diff(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> str | None:
     """None when both results hold the same rows (floats to ``digits`` decimals), else a message."""
-    expected = con.execute(sql).fetchall()
-    cols = [d[0] for d in con.description]
+    rel = con.sql(sql)
+    sql_types = [str(t) for t in rel.types]
+    expected = rel.fetchall()
+    cols = list(rel.columns)
     got = [tuple(r) for r in spark_df.collect()]
     if list(spark_df.columns) != cols:
         return f"columns differ: spark {spark_df.columns} vs sql {cols}"
+    spark_types = [_spark_type(t) for _, t in spark_df.dtypes]
+    if spark_types != sql_types:
+        return f"types differ: spark {spark_types} vs sql {sql_types}"
     a, b = normalised_rows(got, digits), normalised_rows(expected, digits)
     if len(a) != len(b):
         return f"row count differs: spark {len(a)} vs sql {len(b)}"
