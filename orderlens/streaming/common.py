@@ -29,9 +29,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def run_available(query) -> None:
-    """Wait until an ``availableNow`` query has read everything and stopped, re-raising failures."""
-    query.awaitTermination()
-    err = query.exception()
-    if err is not None:
-        raise err
+def run_available(queries) -> None:
+    """Wait until ``availableNow`` queries have read everything and stopped, re-raising failures."""
+    for query in queries if isinstance(queries, (list, tuple)) else [queries]:
+        query.awaitTermination()
+        err = query.exception()
+        if err is not None:
+            raise err

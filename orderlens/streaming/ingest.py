@@ -1,12 +1,15 @@
 """Streaming ingest of orders: validate, quarantine and append each order once.
 
-Rows missing a required field go to a quarantine table with the reason.
-Valid rows are de-duplicated by ``order_id`` against everything already
-accepted, so a re-delivered order is ignored and the first arrival kept.
-Each micro-batch is written as its own partition and replaced on replay,
-and offsets live in the checkpoint, so a restart neither loses nor repeats
-rows. The accepted table itself is the de-duplication state; only its
-``order_id`` column is scanned.
+Two queries read the same arriving files. One keeps rows whose required
+fields are all present, drops any ``order_id`` it has already accepted
+(the accepted ids live in the streaming state store, so each micro-batch
+costs only lookups of its own keys) and appends the rest to the cleaned
+table. The other appends rows missing a required field to a quarantine
+table with the reason. Both write through Spark's file sink, whose commit
+log makes every micro-batch land exactly once, and both resume from their
+checkpoints after a stop. No watermark is set: an order re-delivered at any
+later time is still recognised. At large key counts use the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.session import scratch_path
 from orderlens.sources.schemas import SCHEMAS
-from orderlens.streaming.common import run_available, table_stream, write_batch
+from orderlens.streaming.common import run_available, table_stream
 
 REQUIRED = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 ORDER_COLUMNS = [f.name for f in SCHEMAS["shop_orders"].fields]
@@ -29,33 +32,25 @@ def missing_reason(required=REQUIRED) -> F.Column:
     return F.when(reason == "", F.lit(None)).otherwise(reason)
 
 
-def _process_batch(cleaned_path: str, quarantine_path: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        checked = batch.withColumn("_reason", missing_reason())
-        write_batch(checked.where(F.col("_reason").isNotNull())
-                    .withColumnRenamed("_reason", "reason"), quarantine_path, batch_id)
-        valid = checked.where(F.col("_reason").isNull()).drop("_reason").dropDuplicates(["order_id"])
-        try:
-            seen = (spark.read.parquet(cleaned_path).where(F.col("batch_id") < batch_id)
-                    .select("order_id"))
-            valid = valid.join(seen, on="order_id", how="left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        write_batch(valid.select(*ORDER_COLUMNS), cleaned_path, batch_id)
-    return handle
+def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool):
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def start_orders_ingest(spark: SparkSession, source: str, out_dir: str,
-                        max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the ingest query from Parquet files under ``source``; returns the running query."""
-    stream = table_stream(spark, source, "shop_orders", max_files_per_trigger)
-    writer = (stream.writeStream
-              .option("checkpointLocation", f"{out_dir}/_checkpoint")
-              .foreachBatch(_process_batch(f"{out_dir}/cleaned_orders", f"{out_dir}/quarantine")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+                        max_files_per_trigger: int | None = None, available_now: bool = True) -> list:
+    """Start the cleaned-table and quarantine queries over Parquet files under ``source``."""
+    checked = table_stream(spark, source, "shop_orders", max_files_per_trigger).withColumn(
+        "reason", missing_reason())
+    valid = (checked.where(F.col("reason").isNull()).select(*ORDER_COLUMNS)
+             .dropDuplicates(["order_id"]))
+    invalid = checked.where(F.col("reason").isNotNull())
+    return [
+        _start(valid, f"{out_dir}/cleaned_orders", f"{out_dir}/_checkpoint/cleaned", available_now),
+        _start(invalid, f"{out_dir}/quarantine", f"{out_dir}/_checkpoint/quarantine", available_now),
+    ]
 
 
 def cleaned_orders(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -67,7 +62,6 @@ def orders_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
                          max_files_per_trigger: int | None = 1) -> DataFrame:
     """Ingest the order files of ``data_dir`` as a stream and return the cleaned table."""
     out_dir = out_dir or scratch_path(spark, "orders_stream_ingest")
-    query = start_orders_ingest(spark, f"{data_dir.rstrip('/')}/shop_orders*.parquet", out_dir,
-                                max_files_per_trigger)
-    run_available(query)
+    run_available(start_orders_ingest(spark, f"{data_dir.rstrip('/')}/shop_orders*.parquet", out_dir,
+                                      max_files_per_trigger))
     return cleaned_orders(spark, out_dir)
