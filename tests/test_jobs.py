@@ -74,3 +74,17 @@ def test_churn_training_saves_a_reloadable_best_model(spark, data_root, tmp_out)
     first = sorted(scored.select("customer_unique_id", "Churn_Probability").collect())
     again = jobs.churn_risk_scoring(spark, data, tmp_out)
     assert sorted(again.select("customer_unique_id", "Churn_Probability").collect()) == first
+
+
+def test_full_refresh_resumes_finished_stages(spark, data_root, tmp_out):
+    data = os.path.join(data_root, "sf0.001")
+    first = {r.stage: r for r in jobs.full_refresh_run(spark, data, tmp_out).collect()}
+    assert all(r.status == "ran" for r in first.values())
+    assert {"raw_ingest", "rfm_segment_build", "churn_risk_scoring", "retention_90_train_score",
+            "repeat_180_train_score", "reports"} == set(first)
+    again = {r.stage: r for r in jobs.full_refresh_run(spark, data, tmp_out).collect()}
+    assert all(r.status == "resumed" for r in again.values())
+    assert {k: v.rows for k, v in again.items()} == {k: v.rows for k, v in first.items()}
+    scored = spark.read.parquet(f"{tmp_out}/churn_risk_scoring/rfm_customer_segments_scored")
+    assert scored.count() == first["rfm_segment_build"].rows
+    assert os.path.isdir(f"{tmp_out}/reports/watchlist_csv")
