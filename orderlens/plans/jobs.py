@@ -55,14 +55,14 @@ def _source(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Catalog
 # Ingest and features ---------------------------------------------------------
 
 def raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-               fmt: str = "parquet") -> DataFrame:
+               fmt: str = "parquet", paths: dict[str, str] | None = None) -> DataFrame:
     """Load the nine raw tables with declared schemas and write typed copies of seven.
 
     A missing table is logged and skipped. Nothing is dropped, trimmed or
     re-cased. Returns one row per table found with its row and column count.
     """
     out_dir = _out(spark, out_dir, "raw_ingest")
-    catalog = load_catalog(spark, data_dir, fmt=fmt)
+    catalog = load_catalog(spark, data_dir, fmt=fmt, paths=paths)
     for name in catalog.missing:
         log.warning("raw table %s is missing and was skipped", name)
     for name in CLEANED_TABLES:

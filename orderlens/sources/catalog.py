@@ -91,13 +91,22 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def load_catalog(spark: SparkSession, data_dir: str, names: Iterable[str] | None = None,
-                 fmt: str = "parquet") -> Catalog:
-    """Open ``{data_dir}/{name}.{fmt}`` for each name; absent files are reported and skipped."""
+                 fmt: str = "parquet", paths: Mapping[str, str] | None = None,
+                 null_tokens: Iterable[str] = ()) -> Catalog:
+    """Open ``{data_dir}/{name}.{fmt}`` for each name; absent files are reported and skipped.
+
+    ``paths`` maps a table name to its own file name under ``data_dir`` (or
+    an absolute path) when files are not named after their tables.
+    """
     tables: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name in names or SCHEMAS:
+        path = table_path(data_dir, name, fmt)
+        if paths and name in paths:
+            given = paths[name]
+            path = given if "/" in given else f"{data_dir.rstrip('/')}/{given}"
         try:
-            tables[name] = read_table(spark, table_path(data_dir, name, fmt), name, fmt)
+            tables[name] = read_table(spark, path, name, fmt, null_tokens)
         except AnalysisException as err:
             if getattr(err, "getCondition", lambda: None)() != "PATH_NOT_FOUND" and "PATH_NOT_FOUND" not in str(err):
                 raise
