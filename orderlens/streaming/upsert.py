@@ -4,7 +4,9 @@ Each batch of new orders, items and customer records is stored as its own
 partition of three fact tables (replaced if the same batch id is merged
 again, so re-merging changes nothing). Only the persons a batch touches are
 recomputed: those of its orders, of orders its items belong to, and of its
-records. Their fresh rows are appended to a person log under the batch id;
+records. Every read of the stored history is first cut to their keys (a
+broadcast semi-join when the key set is small), so no step shuffles the whole
+history. Their fresh rows are appended to a person log under the batch id;
 the current table takes each person's row from the latest batch and derives
 recency against the latest purchase seen so far. A merge that stops midway
 is simply run again.
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import floored_days
+from orderlens.session import materialize
 from orderlens.streaming.common import write_batch
 
 MONEY = "decimal(18,2)"
@@ -24,6 +27,18 @@ PERSON_COLUMNS = ["customer_unique_id", "total_orders", "total_spent", "average_
                   "last_purchase_date", "recency_days"]
 
 
+def semi_filter(big: DataFrame, keys: DataFrame, on: str, broadcast_limit: int = 5_000_000) -> DataFrame:
+    """Rows of ``big`` whose ``on`` value is among ``keys``.
+
+    The key set is counted first and broadcast when it holds at most
+    ``broadcast_limit`` values, so the history table is filtered where it is
+    read instead of being shuffled; larger key sets use a shuffled semi-join.
+    """
+    keys = keys.select(on).where(F.col(on).isNotNull()).distinct()
+    side = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
+    return big.join(side, on=on, how="left_semi")
+
+
 class PersonFeatureStore:
     """Person features under ``root``, merged batch by batch."""
 
@@ -54,23 +69,30 @@ class PersonFeatureStore:
                     self._path("item_values"), batch_id)
         write_batch(customers.select("customer_id", "customer_unique_id"), self._path("records"), batch_id)
 
-        all_orders = self._read("orders").dropDuplicates(["order_id"]).drop("batch_id")
-        all_records = self._read("records").dropDuplicates(["customer_id"]).drop("batch_id")
-        all_values = (self._read("item_values").groupBy("order_id")
-                      .agg(F.sum("value").alias("order_value")))
-        batch_orders = (self._read("orders").where(F.col("batch_id") == batch_id).select("order_id")
-                        .unionByName(self._read("item_values").where(F.col("batch_id") == batch_id)
-                                     .select("order_id")))
-        people_of_orders = (all_orders.join(batch_orders, on="order_id", how="left_semi")
-                            .join(all_records, on="customer_id", how="inner")
-                            .select("customer_unique_id"))
-        people_of_records = (self._read("records").where(F.col("batch_id") == batch_id)
-                             .select("customer_unique_id"))
-        affected = people_of_orders.unionByName(people_of_records).distinct()
-
-        facts = (all_orders.join(all_records, on="customer_id", how="inner")
-                 .join(affected, on="customer_unique_id", how="left_semi")
-                 .join(all_values, on="order_id", how="left"))
+        orders_all = self._read("orders").drop("batch_id")
+        records_all = self._read("records").drop("batch_id")
+        values_all = self._read("item_values").drop("batch_id")
+        this_batch = F.col("batch_id") == batch_id
+
+        # Persons the batch touches: through its orders, its items' orders and its records.
+        touched_orders = (self._read("orders").where(this_batch).select("order_id")
+                          .unionByName(self._read("item_values").where(this_batch).select("order_id"))
+                          .distinct())
+        touched_records = (semi_filter(orders_all, touched_orders, "order_id").select("customer_id")
+                           .unionByName(self._read("records").where(this_batch).select("customer_id"))
+                           .distinct())
+        affected = materialize(semi_filter(records_all, touched_records, "customer_id")
+                               .select("customer_unique_id").distinct())
+
+        # Their facts only: history is filtered by key before any de-duplication or grouping.
+        records = materialize(semi_filter(records_all, affected, "customer_unique_id")
+                              .dropDuplicates(["customer_id"]))
+        orders = materialize(semi_filter(orders_all, records.select("customer_id"), "customer_id")
+                             .dropDuplicates(["order_id"]))
+        values = (semi_filter(values_all, orders.select("order_id"), "order_id")
+                  .groupBy("order_id").agg(F.sum("value").alias("order_value")))
+        facts = (orders.join(records, on="customer_id", how="inner")
+                 .join(values, on="order_id", how="left"))
         fresh = facts.groupBy("customer_unique_id").agg(
             F.count(F.lit(1)).alias("total_orders"),
             F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY).alias("total_spent"),
