@@ -55,14 +55,16 @@ ORDER_COLUMNS = [
 ]
 
 
-def orders_features(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+def orders_features(orders: DataFrame, customers: DataFrame, items: DataFrame | None = None,
+                    values: DataFrame | None = None) -> DataFrame:
     """The order fact table: each order, its timings, its person and its value.
 
-    ``order_value`` is null for an order without items.
+    ``order_value`` is null for an order without items. Pass ``values`` (an
+    already computed ``order_value`` table) instead of ``items`` to reuse it.
     """
     base = add_order_timings(orders.select(*ORDER_COLUMNS))
     with_person = base.join(person_of_record(customers), on="customer_id", how="left")
-    out = with_person.join(order_value(items), on="order_id", how="left")
+    out = with_person.join(values if values is not None else order_value(items), on="order_id", how="left")
     return out.select(*ORDER_COLUMNS, "delivery_days", "approval_time_hours", "late_delivery",
                       "delivery_difference_days", "customer_unique_id", "order_value")
 
@@ -72,7 +74,7 @@ def reference_date(orders: DataFrame) -> DataFrame:
     return orders.agg(F.max("order_purchase_timestamp").alias("reference_date"))
 
 
-def customer_features(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+def person_features(orders_features: DataFrame) -> DataFrame:
     """Per person: order count, spend, average order value, last purchase and recency.
 
     Orders of any status count; item-less orders add 0 to spend. Recency is
@@ -80,15 +82,12 @@ def customer_features(orders: DataFrame, customers: DataFrame, items: DataFrame)
     which also counts orders without a person. The latest purchase is one
     aggregate row cross-joined back (a broadcast of one row).
     """
-    facts = (orders.select("order_id", "customer_id", "order_purchase_timestamp")
-             .join(person_of_record(customers), on="customer_id", how="inner")
-             .join(order_value(items), on="order_id", how="left"))
-    per_person = (facts.groupBy("customer_unique_id").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY).alias("total_spent"),
-        F.max("order_purchase_timestamp").alias("last_purchase_date"),
-    ))
-    return (per_person.crossJoin(reference_date(orders))
+    per_person = (orders_features.where(F.col("customer_unique_id").isNotNull())
+                  .groupBy("customer_unique_id").agg(
+                      F.count(F.lit(1)).alias("total_orders"),
+                      F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY).alias("total_spent"),
+                      F.max("order_purchase_timestamp").alias("last_purchase_date")))
+    return (per_person.crossJoin(reference_date(orders_features))
             .select(
                 "customer_unique_id", "total_orders", "total_spent",
                 (F.col("total_spent").cast("double") / F.col("total_orders")).alias("average_order_value"),
@@ -97,6 +96,11 @@ def customer_features(orders: DataFrame, customers: DataFrame, items: DataFrame)
             ))
 
 
+def customer_features(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
+    """Person features straight from the raw tables; unused order columns are pruned."""
+    return person_features(orders_features(orders, customers, items))
+
+
 def customer_recency(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each person's latest purchase and whole days from it to the latest purchase overall."""
     last = (orders.select("customer_id", "order_purchase_timestamp")

@@ -72,14 +72,17 @@ def raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def customer_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write order values, order facts and person features; return the person features."""
+    """Write order values, order facts and person features; return the person features.
+
+    Each output is built from the one written before it, so the item table
+    is aggregated once and the order joins run once.
+    """
     out_dir = _out(spark, out_dir, "customer_feature_build")
     c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
-    write_table(fe.order_value(c["order_items"]), _path(out_dir, "order_value"))
-    write_table(fe.orders_features(c["shop_orders"], c["customers"], c["order_items"]),
-                _path(out_dir, "orders_features"))
-    return _write_read(fe.customer_features(c["shop_orders"], c["customers"], c["order_items"]),
-                       _path(out_dir, "customer_features"))
+    values = _write_read(fe.order_value(c["order_items"]), _path(out_dir, "order_value"))
+    facts = _write_read(fe.orders_features(c["shop_orders"], c["customers"], values=values),
+                        _path(out_dir, "orders_features"))
+    return _write_read(fe.person_features(facts), _path(out_dir, "customer_features"))
 
 
 def rfm_segment_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
