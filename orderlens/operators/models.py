@@ -16,7 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier, LogisticRegression, RandomForestClassifier,
 )
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,55 +130,64 @@ def fit_candidates(train: DataFrame, features: Sequence[str], label: str,
 
 # Retention feature encoding --------------------------------------------------
 
-def _fill_numeric(df: DataFrame) -> DataFrame:
-    """Cast the numeric inputs to double, with a missing order value or item count as 0."""
-    return df.withColumns({
-        c: (F.coalesce(F.col(c).cast("double"), F.lit(0.0)) if c in ("order_value", "n_items")
-            else F.col(c).cast("double"))
-        for c in RETENTION_NUMERIC
-    })
+def _numeric_fill_statement() -> str:
+    """SQL of the fill stage: each numeric input as a double, a missing order value or item count as 0."""
+    parts = []
+    for c in RETENTION_NUMERIC:
+        expr = f"CAST({c} AS DOUBLE)"
+        if c in ("order_value", "n_items"):
+            expr = f"COALESCE({expr}, 0.0)"
+        parts.append(f"{expr} AS {c}__num")
+    return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
 
 
 def retention_encoder(features_90: DataFrame) -> PipelineModel:
     """Fit the encoding: numeric inputs, then one 0/1 column per payment type and category.
 
-    Levels are sorted by code point and all of them are kept: the indexer
-    reserves one extra index for unseen levels and ``dropLast`` removes
-    exactly that slot, so an unseen level encodes as all zeros.
+    The first stage casts the numeric inputs and fills a missing order value
+    or item count with 0, so the fitted pipeline (and any model saved after
+    it) applies to the feature table as written. Levels are sorted by code
+    point and all of them are kept: the indexer reserves one extra index for
+    unseen levels and ``dropLast`` removes exactly that slot, so an unseen
+    level encodes as all zeros.
     """
     stages = [
+        SQLTransformer(statement=_numeric_fill_statement()),
         StringIndexer(inputCols=RETENTION_CATEGORICAL, outputCols=[f"{c}__idx" for c in RETENTION_CATEGORICAL],
                       stringOrderType="alphabetAsc", handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}__idx" for c in RETENTION_CATEGORICAL],
                       outputCols=[f"{c}__vec" for c in RETENTION_CATEGORICAL],
                       dropLast=True),
-        VectorAssembler(inputCols=RETENTION_NUMERIC + [f"{c}__vec" for c in RETENTION_CATEGORICAL],
+        VectorAssembler(inputCols=[f"{c}__num" for c in RETENTION_NUMERIC]
+                        + [f"{c}__vec" for c in RETENTION_CATEGORICAL],
                         outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(_fill_numeric(features_90))
+    return Pipeline(stages=stages).fit(features_90)
 
 
 def encoded_feature_names(encoder: PipelineModel) -> list[str]:
     """Names of the encoded positions: numeric columns, then ``column_level`` indicators."""
-    indexer = encoder.stages[0]
+    indexer = next(s for s in encoder.stages if hasattr(s, "labelsArray"))
     names = list(RETENTION_NUMERIC)
     for col, labels in zip(RETENTION_CATEGORICAL, indexer.labelsArray):
         names += [f"{col}_{v}" for v in labels]
     return names
 
 
+_ENCODING_COLUMNS = ([f"{c}__num" for c in RETENTION_NUMERIC] + [f"{c}__idx" for c in RETENTION_CATEGORICAL]
+                     + [f"{c}__vec" for c in RETENTION_CATEGORICAL])
+
+
 def encode_retention(features_90: DataFrame, encoder: PipelineModel) -> DataFrame:
     """Apply the fitted encoding, adding the ``features`` vector column."""
-    out = encoder.transform(_fill_numeric(features_90))
-    return out.drop(*[f"{c}__idx" for c in RETENTION_CATEGORICAL],
-                    *[f"{c}__vec" for c in RETENTION_CATEGORICAL])
+    return encoder.transform(features_90).drop(*_ENCODING_COLUMNS)
 
 
 def retention_model_matrix(features_90: DataFrame, label: str = "repeat_within_90") -> DataFrame:
     """One numeric array per person with the names of its positions and the label."""
     encoder = retention_encoder(features_90)
     names = encoded_feature_names(encoder)
-    encoded = encoder.transform(_fill_numeric(features_90))
+    encoded = encoder.transform(features_90)
     width = encoded.schema["features"].metadata.get("ml_attr", {}).get("num_attrs")
     if width is not None and width != len(names):
         raise AssertionError(f"encoded width {width} does not match {len(names)} names")

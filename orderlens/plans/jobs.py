@@ -247,7 +247,7 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     log.info("retention forest held-out AUC %s", auc)
     train.unpersist()
 
-    scored = md.positive_probability(model.transform(md._fill_numeric(f90)), "Repeat_Probability")
+    scored = md.positive_probability(model.transform(f90), "Repeat_Probability")
     scored = f90.join(scored.select("customer_unique_id", "Repeat_Probability"),
                       on="customer_unique_id", how="inner").select(*f90.columns, "Repeat_Probability")
     return _write_read(scored, _path(out_dir, "retention_model_scored"))

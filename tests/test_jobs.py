@@ -88,3 +88,20 @@ def test_full_refresh_resumes_finished_stages(spark, data_root, tmp_out):
     scored = spark.read.parquet(f"{tmp_out}/churn_risk_scoring/rfm_customer_segments_scored")
     assert scored.count() == first["rfm_segment_build"].rows
     assert os.path.isdir(f"{tmp_out}/reports/watchlist_csv")
+
+
+def test_saved_retention_model_scores_the_feature_table_alone(spark, data_root, tmp_out):
+    from pyspark.ml import PipelineModel
+
+    from orderlens.operators.models import positive_probability
+
+    data = os.path.join(data_root, "sf0.001")
+    scored = jobs.retention_90_train_score(spark, data, tmp_out)
+    rows = sorted(scored.select("customer_unique_id", "Repeat_Probability").collect())
+    assert all(0.0 <= r.Repeat_Probability <= 1.0 for r in rows)
+    model = PipelineModel.load(f"{tmp_out}/models/retention_random_forest")
+    features = spark.read.parquet(f"{tmp_out}/retention_model_features")
+    again = positive_probability(model.transform(features), "p").select("customer_unique_id", "p").collect()
+    assert sorted((r.customer_unique_id, r.p) for r in again) == [tuple(r) for r in rows]
+    top = spark.read.parquet(f"{tmp_out}/retention_feature_importance").collect()
+    assert len(top) == 15 and len({r.feature for r in top}) == 15
