@@ -71,3 +71,31 @@ def test_retention_encoding_keeps_all_levels(spark):
     first = dict(zip(names, m[0].features))
     assert first["order_value"] == 0.0 and first["n_items"] == 0.0
     assert first["payment_type_voucher"] == 1.0 and first["category_b"] == 1.0
+
+
+def test_model_matrix_matches_pandas_one_hot(spark, data_root):
+    import os
+
+    import oracle
+    from orderlens.plans import jobs
+
+    data = os.path.join(data_root, "sf0.01")
+    with open(os.path.join(os.path.dirname(__file__), "..", "orderlens", "plans", "sql",
+                           "first_order_features_90.sql"), encoding="utf-8") as fh:
+        pdf = oracle.duckdb_views(data).execute(fh.read()).df()
+    numeric = pdf[md.RETENTION_NUMERIC].astype(float)
+    numeric[["order_value", "n_items"]] = numeric[["order_value", "n_items"]].fillna(0.0)
+    parts = [numeric]
+    names = list(md.RETENTION_NUMERIC)
+    for col in md.RETENTION_CATEGORICAL:
+        levels = sorted(pdf[col].unique())
+        parts.append(pd.DataFrame({f"{col}_{v}": (pdf[col] == v).astype(float) for v in levels}))
+        names += [f"{col}_{v}" for v in levels]
+    expected = pd.concat(parts, axis=1)
+    expected.index = pdf.customer_unique_id
+    got = jobs.retention_model_matrix(spark, data).collect()
+    assert len(got) == len(pdf)
+    assert list(got[0].feature_names) == names
+    for r in got:
+        assert np.allclose(r.features, expected.loc[r.customer_unique_id].to_numpy(), rtol=0, atol=1e-9)
+        assert r.label == int(pdf.loc[pdf.customer_unique_id == r.customer_unique_id, "repeat_within_90"].iloc[0])
