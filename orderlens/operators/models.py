@@ -123,9 +123,24 @@ def numeric_pipeline(features: Sequence[str], estimator, label: str) -> Pipeline
 
 
 def fit_candidates(train: DataFrame, features: Sequence[str], label: str,
-                   candidates: Mapping[str, object]) -> dict[str, PipelineModel]:
-    """Fit each candidate on the same (persisted) training rows, in order."""
-    return {name: numeric_pipeline(features, est, label).fit(train) for name, est in candidates.items()}
+                   candidates: Mapping[str, object], parallel: bool = True) -> dict[str, PipelineModel]:
+    """Fit each candidate on the same (persisted) training rows; results keep candidate order.
+
+    The fits are independent Spark jobs, so by default they are submitted
+    together from a thread pool and share the cluster instead of queueing.
+    """
+    names = list(candidates)
+
+    def fit(name: str) -> PipelineModel:
+        return numeric_pipeline(features, candidates[name], label).fit(train)
+
+    if not parallel or len(names) < 2:
+        return {name: fit(name) for name in names}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = list(pool.map(fit, names))
+    return dict(zip(names, fitted))
 
 
 # Retention feature encoding --------------------------------------------------
