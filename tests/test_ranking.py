@@ -69,3 +69,24 @@ def test_rank_score_equals_qcut_of_ranks(spark, n):
     got = [r.s for r in df.select(rank_quantile_score("rank", n).alias("s")).orderBy("rank").collect()]
     expected = (pd.qcut(pd.Series(range(1, n + 1)), 5, labels=False) + 1).tolist()
     assert got == expected
+
+
+def test_real_tables_with_many_buckets_match_sql(spark, data_root):
+    import os
+
+    import oracle
+    from orderlens.operators import features as fe
+    from orderlens.operators import retention as rt
+    from orderlens.operators import segments as sg
+    from orderlens.sources import load_catalog
+
+    data = os.path.join(data_root, "sf0.01")
+    c = load_catalog(spark, data, ["shop_orders", "customers", "order_items"])
+    con = oracle.duckdb_views(data)
+    sql_dir = os.path.join(os.path.dirname(__file__), "..", "orderlens", "plans", "sql")
+    persons = fe.customer_features(c["shop_orders"], c["customers"], c["order_items"]).cache()
+    with open(os.path.join(sql_dir, "rfm_segments.sql"), encoding="utf-8") as fh:
+        assert oracle.diff(sg.rfm_segments(persons, rows_per_bucket=150), con, fh.read()) is None
+    with open(os.path.join(sql_dir, "order_sequence.sql"), encoding="utf-8") as fh:
+        seq = rt.order_sequence(c["shop_orders"], c["customers"], rows_per_bucket=120)
+        assert oracle.diff(seq, con, fh.read()) is None
