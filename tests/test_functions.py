@@ -19,6 +19,7 @@ def ts(s):
 
 
 def test_floored_days_and_lateness(spark):
+    # Made-up purchase, delivery and estimate times with their expected day counts.
     rows = [
         (ts("2020-01-01 00:00"), ts("2020-01-09 18:00"), ts("2020-01-10 00:00"), 8, -1, False),
         (ts("2020-03-31 23:00"), ts("2020-04-01 01:00"), ts("2020-04-10 00:00"), 0, -9, False),

@@ -21,6 +21,7 @@ ITEM_SCHEMA = pa.schema([("order_id", pa.string()), ("order_item_id", pa.int32()
                          ("price", pa.decimal128(18, 2)), ("freight_value", pa.decimal128(18, 2))])
 
 
+# Orders and items below are made up for the tests.
 def order(oid, cust="c", ts="2021-03-05 10:00:00", status="delivered"):
     return (oid, cust, status, T(ts) if ts else None, None, None, None, T("2021-03-20 00:00:00"))
 
