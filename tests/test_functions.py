@@ -74,3 +74,25 @@ def test_segment_rule(spark, r, f, segment):
     row = spark.createDataFrame([(r, f, 3)], "r int, f int, m int").select(
         segment_rule("r", "f").alias("s"), rfm_code("r", "f", "m").alias("c")).first()
     assert row.s == segment and row.c == f"{r}{f}3"
+
+
+def test_state_label_uses_lookup_then_code(spark):
+    from orderlens.functions import state_label
+
+    df = spark.createDataFrame([("SP",), ("XX",), (None,)], "c string")
+    got = [r.s for r in df.select(state_label("c", {"SP": "Sao Paulo"}).alias("s")).collect()]
+    assert got == ["Sao Paulo (SP)", "XX", None]
+    plain = [r.s for r in df.select(state_label("c", {"SP": "Sao Paulo"}, with_code=False).alias("s")).collect()]
+    assert plain == ["Sao Paulo", "XX", None]
+    assert [r.c for r in df.select(state_label("c").alias("c")).collect()] == ["SP", "XX", None]
+
+
+def test_left_closed_bins_put_edges_in_the_upper_bin(spark):
+    from orderlens.functions import equal_width_bin_left
+
+    df = spark.createDataFrame([(0.0,), (0.1,), (0.2,), (0.3,), (1.0,)], "x double")
+    lo, hi = F.lit(0.0), F.lit(1.0)
+    got = [r.b for r in df.select(equal_width_bin_left("x", lo, hi, 10).alias("b")).collect()]
+    edges = [0.0 + i * (1.0 / 10) for i in range(11)]
+    expected = [max(i for i in range(1, 11) if v >= edges[i - 1]) for v in [0.0, 0.1, 0.2, 0.3, 1.0]]
+    assert got == expected
