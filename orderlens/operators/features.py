@@ -173,8 +173,10 @@ def order_modal_category(items: DataFrame, products: DataFrame) -> DataFrame:
     """
     per_product = (items.where(F.col("order_id").isNotNull())
                    .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("rows")))
+    # One shuffle by order serves both aggregations that follow the product join.
     per_category = (per_product.join(products.select("product_id", "product_category_name"),
                                      on="product_id", how="left")
+                    .repartition("order_id")
                     .groupBy("order_id", "product_category_name")
                     .agg(F.sum("rows").alias("rows")))
     rank_key = F.when(F.col("product_category_name").isNotNull(),
