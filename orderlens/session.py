@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files written by ``materialize`` are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication and per-order revenue state grow with the
     # number of orders; RocksDB keeps that state on local disk, not the heap.
     "spark.sql.streaming.stateStore.providerClass":
