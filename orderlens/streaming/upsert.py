@@ -27,12 +27,13 @@ PERSON_COLUMNS = ["customer_unique_id", "total_orders", "total_spent", "average_
                   "last_purchase_date", "recency_days"]
 
 
-def semi_filter(big: DataFrame, keys: DataFrame, on: str, broadcast_limit: int = 5_000_000) -> DataFrame:
+def semi_filter(big: DataFrame, keys: DataFrame, on: str, broadcast_limit: int = 1_000_000) -> DataFrame:
     """Rows of ``big`` whose ``on`` value is among ``keys``.
 
     The key set is counted first and broadcast when it holds at most
-    ``broadcast_limit`` values, so the history table is filtered where it is
-    read instead of being shuffled; larger key sets use a shuffled semi-join.
+    ``broadcast_limit`` values (about 50 MB of id strings at the default), so
+    the history table is filtered where it is read instead of being
+    shuffled; larger key sets use a shuffled semi-join.
     """
     keys = keys.select(on).where(F.col(on).isNotNull()).distinct()
     side = F.broadcast(keys) if keys.count() <= broadcast_limit else keys
