@@ -77,3 +77,20 @@ def test_malformed_timestamp_raises(spark, tmp_out):
         fh.write("order_id,order_purchase_timestamp\no1,not a time\n")
     with pytest.raises(Exception):
         read_table(spark, path, "shop_orders", fmt="csv").collect()
+
+
+def test_repeated_rows_same_on_shuffled_path(spark):
+    # Made-up rows: three copies with a null, two plain copies and a distinct row.
+    df = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1), ("b", 1), ("c", 2)],
+                               "k string, v int")
+    assert qa.repeated_rows(df) == 3
+    assert qa.repeated_rows(df, broadcast_limit=0) == 3
+    assert qa.repeated_rows(df.where("k = 'c'")) == 0
+
+
+def test_null_orphans_depend_on_parent_nulls(spark):
+    child = spark.createDataFrame([(None,), (None,), ("x",)], "k string")
+    with_null = spark.createDataFrame([(None,), ("x",)], "k string")
+    without_null = spark.createDataFrame([("x",)], "k string")
+    assert qa.orphans(child, "k", with_null, "k").count() == 0
+    assert qa.orphans(child, "k", without_null, "k").count() == 2
