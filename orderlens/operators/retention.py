@@ -169,11 +169,22 @@ def first_order_features_90(orders: DataFrame, customers: DataFrame, items: Data
         F.month("first_order_date").alias("purchase_month"),
         weekday_monday0("first_order_date").alias("purchase_dayofweek"),
     ))
-    filled = median_impute(wide, MEDIAN_FILLED_90, **bucket_kwargs).withColumns({
+    # The medians and the top categories are independent passes over the
+    # written table, so they run as concurrent jobs.
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        medians_job = pool.submit(exact_quantiles, wide, MEDIAN_FILLED_90, [0.5], **bucket_kwargs)
+        top_job = pool.submit(top_values, wide, "category", top_categories)
+        medians, keep = medians_job.result(), top_job.result()
+    filled = wide.withColumns({
+        **{c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double"))
+           for c in MEDIAN_FILLED_90},
         "payment_installments": F.coalesce(F.col("payment_installments"), F.lit(1)).cast("int"),
         "payment_type": F.coalesce(F.col("payment_type"), F.lit("unknown")),
     })
-    collapsed = collapse_categories(filled, "category", top_categories)
+    kept = F.col("category").isin(keep) if keep else F.lit(False)
+    collapsed = filled.withColumn("category", F.when(kept, F.col("category")).otherwise(F.lit("other")))
     cols = [label_col if c == "repeat_within_90" else c for c in FIRST_ORDER_90_COLUMNS]
     return collapsed.select(*cols)
 
