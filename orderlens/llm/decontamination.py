@@ -1,10 +1,10 @@
 """Benchmark passages found through a positional inverted index.
 
 Benchmark texts are cut into windows of consecutive words. For each window
-the words that are rarest in the corpus are chosen, and only their postings
-(document, position) are gathered. Lists are intersected after each posting
-is moved back by its word's offset in the window, so that postings of one
-occurrence meet at the same start.
+the two words that are rarest in the corpus are chosen. The postings
+(document, position) of the rarest are intersected with those of the second,
+both moved back by the word's offset in the window, and what is left is
+compared word by word.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from orderlens.llm.support import small_side, words
 from orderlens.session import materialize
 
 WINDOW_WORDS = 10
-#: Posting lists intersected per window.
-LISTS = 2
-#: A match is near when its rarest words are this many words off their places.
+#: A match is near when its rarest words are at most this many words off their distance.
 NEAR_WORDS = 5
 
 
@@ -35,58 +33,60 @@ def phrase_windows(items: DataFrame, text: str = "text", key: str = "item_id",
         F.slice("w", F.col("s"), window_words).alias("phrase")).agg(F.collect_set("item").alias("items"))
 
 
-def rare_terms(docs: DataFrame, windows: DataFrame, text: str = "text", lists: int = LISTS) -> DataFrame:
-    """The ``lists`` rarest words of each window by their count in all documents.
+def rare_terms(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
+    """Each window with its two rarest words (``first``, ``second``) by their count in all documents.
 
-    Windows with a word that no document holds cannot occur and are left out.
+    A word comes with its offset in the window; a window of one word has it
+    twice. Windows with a word that no document holds cannot occur and are
+    left out.
     """
     terms = windows.select("phrase", "items", F.posexplode("phrase").alias("offset", "term"))
-    vocabulary = terms.select("term").distinct()
-    counts = docs.select(F.explode(words(F.col(text))).alias("term")).join(
-        small_side(vocabulary, 40), "term").groupBy("term").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = terms.join(counts, "term", "left").withColumns({
-        "rank": F.row_number().over(Window.partitionBy("phrase").orderBy("uses", "offset")),
-        "known": F.min(F.coalesce("uses", F.lit(0))).over(Window.partitionBy("phrase"))})
-    return ranked.where((F.col("known") > 0) & (F.col("rank") <= lists)).select(
-        F.xxhash64("phrase").alias("window"), "phrase", "items", "term", "offset",
-        F.least(F.size("phrase"), F.lit(lists)).alias("lists"))
+    vocabulary = terms.select(F.xxhash64("term").alias("code")).distinct()
+    counts = docs.select(F.explode(words(F.col(text))).alias("term")).select(F.xxhash64("term").alias("code")).join(
+        small_side(vocabulary, 16), "code").groupBy("code").agg(F.count(F.lit(1)).alias("uses"))
+    used = terms.withColumn("code", F.xxhash64("term")).join(counts, "code", "left")
+    ranked = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "offset", "term")))
+    return used.groupBy("phrase", "items").agg(ranked.alias("r")).where("r[0].uses > 0").select(
+        "phrase", "items", F.get("r", F.lit(0)).alias("first"),
+        F.coalesce(F.get("r", F.lit(1)), F.get("r", F.lit(0))).alias("second"))
 
 
 def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
                   window_words: int = WINDOW_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """One row per document and matching window, and one without a match for each document.
+    """One row per document and matching window, and at least one without a match for each document.
 
     Returns ``row`` (a number for each input row), ``key``, ``text_hash``,
     ``n_words``, ``start`` and ``length`` of the match in words, ``items``
     (ids of the benchmark texts that hold the window) and ``kind``:
-    ``phrase`` for the window word by word, ``near`` where its rarest words
-    stand within ``near_words`` words of their places. Rows without a match
-    have nulls from ``start`` on.
+    ``phrase`` for the window word by word, ``near`` where its two rarest
+    words are within ``near_words`` words of their distance in the window.
+    Rows without a match have nulls from ``start`` on.
 
     Null and empty texts have no words. Repeated rows and keys are searched
     one by one. ``docs`` should be read from storage, so that a task that
     runs again numbers its rows alike.
     """
-    anchors = materialize(rare_terms(docs, phrase_windows(items, window_words=window_words), text))
-    placed = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                         F.xxhash64(F.col(text)).alias("text_hash"), words(F.col(text)).alias("w")).select(
-        "row", "key", "text_hash", "w", F.posexplode_outer("w").alias("pos", "term"))
-    start = F.col("pos") - F.col("offset")
-    postings = placed.join(small_side(anchors, 400), "term", "left").where(
-        F.col("window").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0)).select(
-        "row", "key", "text_hash", F.size("w").cast("long").alias("n_words"), "window", "items", "lists",
-        F.size("phrase").alias("length"), start.alias("start"), "offset",
-        ((start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
-         ).alias("exact")).repartition("row")
-
-    along = Window.partitionBy("row", "window").orderBy("start", "offset")
-    whole = Window.partitionBy("row", "window", "start")
-    met = (F.col("start") - F.lag("start").over(along) <= near_words) & (
-        F.col("offset") != F.lag("offset").over(along))
-    kind = F.when(F.col("exact") & (F.count("offset").over(whole) == F.col("lists")), "phrase").when(met, "near")
-    found = postings.withColumn("kind", kind)
-    match = {c: F.when(F.col("kind").isNotNull(), F.col(c)).alias(c) for c in ("start", "length", "items")}
-    return found.select("row", "key", "text_hash", "n_words", *match.values(), "kind").distinct()
+    windows = materialize(rare_terms(docs, phrase_windows(items, window_words=window_words), text)).withColumn(
+        "code", F.xxhash64("first.term"))
+    postings = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+                           F.xxhash64(F.col(text)).alias("text_hash"), words(F.col(text)).alias("w")).select(
+        "row", "key", "text_hash", "w", F.posexplode_outer("w").alias("pos", "term")).withColumn(
+        "code", F.xxhash64("term"))
+    start = F.col("pos") - F.col("first.offset")
+    whole = (start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
+    lowest = F.greatest(start + F.col("second.offset") - near_words, F.lit(0))
+    around = F.slice("w", lowest + 1, F.greatest(start + F.col("second.offset") + near_words + 1 - lowest, F.lit(0)))
+    near = (F.col("term") == F.col("first.term")) & F.array_contains(around, F.col("second.term"))
+    # A row that the left join leaves without a window stands for its document, once per document.
+    none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("length"),
+                    F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast("string").alias("kind"))
+    match = F.struct(start.alias("start"), F.size("phrase").alias("length"), "items",
+                     F.when(whole, "phrase").otherwise("near").alias("kind"))
+    head = F.coalesce("pos", F.lit(0)) == 0
+    found = postings.join(small_side(windows, 600), (postings["code"] == windows["code"]) & (whole | near), "left").where(
+        F.col("phrase").isNotNull() | head)
+    hits = F.when(F.col("phrase").isNull(), F.array(none)).when(head, F.array(none, match)).otherwise(F.array(match))
+    return found.select("row", "key", "text_hash", F.size("w").cast("long").alias("n_words"), F.inline(hits))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

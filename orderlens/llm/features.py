@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlens.llm.word_table import WordTable
+
 #: Words, and runs of punctuation.
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 #: Characters handled at once; a longer text is a batch of its own.
@@ -35,46 +36,48 @@ def chunks(texts: pd.Series) -> Iterator[list[str]]:
 class WordFeatures:
     """Numbers the features of texts by hashing into ``2 ** bits`` buckets.
 
-    ``ngrams``: longest run of tokens that is a feature. ``prefixes``: lengths
-    of word beginnings that are features too, which helps in languages that
-    build long words. ``runs``: whether three equal tokens in a row are a
-    feature, whatever the token. Every feature counts once per text.
+    Features are the tokens of a text and, for each length in ``prefixes``,
+    the beginnings of its longer words, which helps in languages that build
+    long words. With ``runs``, three equal words in a row are a feature,
+    whatever the word. Every distinct word of a text counts once.
     """
 
-    def __init__(self, bits: int = 20, ngrams: int = 1, prefixes: tuple[int, ...] = (), runs: bool = False):
-        self.bits, self.ngrams, self.prefixes, self.runs = bits, ngrams, prefixes, runs
+    def __init__(self, bits: int = 20, prefixes: tuple[int, ...] = (), runs: bool = False):
+        self.bits, self.prefixes, self.runs = bits, prefixes, runs
+        self.table = WordTable(self._encode)
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self.bits, self.prefixes, self.runs)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Feature numbers of all texts in a row, and where each text's begin."""
-        found = [TOKEN.findall(t.lower()) for t in texts]
-        ends = np.cumsum([len(x) for x in found], dtype=np.int64)
-        coded = pa.array([w for x in found for w in x], pa.string()).dictionary_encode()
-        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        unique = coded.dictionary.to_pylist()
-        hashed = np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in unique), np.uint64, len(unique))
-        text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(ends, prepend=0))
-        gram, keys = hashed[code], []
-        for n in range(self.ngrams):
-            if n:
-                inside = text[n:] == text[:-n] if len(text) > n else np.zeros(0, bool)
-                gram = gram[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashed[code[n:]]
-                keys.append(self._keys(text[n:][inside], gram[inside]))
-            else:
-                keys.append(self._keys(text, gram))
-        for n in self.prefixes:
-            start = np.fromiter((zlib.crc32(f"{n}^{w[:n]}".encode("utf-8", "replace")) if len(w) > n else 0
-                                 for w in unique), np.uint64, len(unique))[code]
-            keys.append(self._keys(text[start > 0], start[start > 0]))
-        if self.runs and len(code) > 2:
-            again = (code[2:] == code[1:-1]) & (code[1:-1] == code[:-2]) & (text[2:] == text[:-2])
-            keys.append(self._keys(text[2:][again], np.ones(again.sum(), np.uint64)))
-        every = np.unique(np.concatenate(keys))
-        starts = np.searchsorted(every, np.arange(len(texts) + 1, dtype=np.int64) << self.bits)
-        return (every & ((1 << self.bits) - 1)).astype(np.int32), starts
-
-    def _keys(self, text: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-        mixed = (hashed * np.uint64(0xFF51AFD7ED558CCD)) >> np.uint64(64 - self.bits)
-        return (text << self.bits) | mixed.astype(np.int64)
+        codes, starts = self.table.codes(texts)
+        text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(starts))
+        words = _distinct((text << 32) | codes)
+        features, places = self.table.expand(words & 0xFFFFFFFF)
+        owner = np.repeat(words >> 32, np.diff(places))
+        if self.runs and len(codes) > 2:
+            again = (codes[2:] == codes[1:-1]) & (codes[1:-1] == codes[:-2]) & (text[2:] == text[:-2])
+            owner = np.concatenate([owner, text[2:][again]])
+            features = np.concatenate([features, np.zeros(again.sum(), np.int32)])
+        found = _distinct((owner << self.bits) | features)
+        return (found & ((1 << self.bits) - 1)).astype(np.int32), np.searchsorted(
+            found, np.arange(len(texts) + 1, dtype=np.int64) << self.bits)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        numbers, sizes = [], []
+        for word in words:
+            tokens = TOKEN.findall(word.lower())
+            tokens += [f"{n}^{t[:n]}" for n in self.prefixes for t in tokens if len(t) > n]
+            sizes.append(len(tokens))
+            numbers += [zlib.crc32(t.encode()) for t in tokens]
+        # Bucket 0 is kept for runs.
+        return np.array(numbers, np.int64) % ((1 << self.bits) - 1) + 1, np.array(sizes, np.int64)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) != 0]
 
 
 def text_sums(weights: np.ndarray, features: np.ndarray, starts: np.ndarray) -> np.ndarray:

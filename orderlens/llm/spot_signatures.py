@@ -39,13 +39,13 @@ def with_signatures(df: DataFrame, texts: dict[str, str], anchors: list[str] | N
     anchor too. A text of common words only, or without words, has the hash
     of the whole text as its one signature. Null and empty texts have none.
     """
-    split_at = rf"(?<= )(?:(?:{'|'.join(anchors or ANCHORS)}) )+"
+    split_at = rf"(?<= )(?:{'|'.join(anchors or ANCHORS)}) "
     runs = {name: F.array_remove(F.transform(F.split(F.concat(
-        F.lit(" "), F.array_join(words(F.col(text)), " "), F.lit(" ")), split_at), F.ltrim), "")
+        F.lit(" "), F.array_join(words(F.col(text)), " "), F.lit(" ")), split_at), lambda run: F.ltrim(run)), "")
         for name, text in texts.items()}
     # The runs are columns of their own, so that chains look up later runs without splitting again.
     split = df.withColumns(runs)
-    hashed = split.withColumns({name: F.array_sort(F.array_distinct(_chains(name, chain_words))) for name in texts})
+    hashed = split.withColumns({name: F.sort_array(F.array_distinct(_chains(name, chain_words))) for name in texts})
     return hashed.withColumns({name: F.when(F.size(name) > 0, F.col(name)).when(
         F.length(text) > 0, F.array(F.xxhash64(text))).otherwise(F.array().cast("array<bigint>"))
         for name, text in texts.items()})

@@ -39,10 +39,14 @@ class SwappedFeatures(WordFeatures):
     """Features of texts after each identity term is exchanged for another of its kind."""
 
     def __init__(self, plain: WordFeatures, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, shift: int = 1):
-        super().__init__(plain.bits, plain.ngrams, plain.prefixes, plain.runs)
+        super().__init__(plain.bits, plain.prefixes, plain.runs)
+        self.plain, self.terms, self.shift = plain, terms, shift
         self.swap = {t: group[(i + shift) % len(group)] for group in terms for i, t in enumerate(group)}
         self.pattern = re.compile(rf"\b({'|'.join(sorted(self.swap))})\b")
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self.plain, self.terms, self.shift)
+
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return super().__call__([self.pattern.sub(lambda m: self.swap[m[0]], t.lower()) for t in texts])
 

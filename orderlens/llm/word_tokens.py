@@ -1,22 +1,25 @@
-"""Token ids of whole texts, with each distinct word encoded once per batch."""
+"""Token ids of whole texts, with each distinct word encoded once."""
 
 from __future__ import annotations
 
 import functools
 import json
+import re
 
 import numpy as np
-import pyarrow as pa
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: The tokenizer's own cut of a word into pieces.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Words that lower-casing alone brings to the tokenizer's normal form:
-#: printable ASCII and Latin letters, without the capital dotted I.
-PLAIN = regex.compile(r"[!-~¡-įı-ſ]+")
+from orderlens.llm.word_table import WordTable
+
+#: Lower-case letters that printable ASCII and Latin words are made of.
+LETTERS = "a-zß-öø-įı-ſ"
+#: What the tokenizer cuts out of such a word: each digit, and runs of other characters.
+APART = re.compile(rf"[0-9]|[^\n0-9{LETTERS}]+")
+#: Characters whose normal form takes more than lower-casing, or that have
+#: other rules, like the apostrophe. Words with one go to the tokenizer itself.
+UNUSUAL = re.compile(r"[^\n!-&(-~À-ÖØ-öø-įı-ſ]")
 WORD_END = "</w>"
 
 
@@ -43,6 +46,7 @@ class WordTokenizer:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for t, n in vocabulary.items() if t.endswith(WORD_END)]] = True
         self.fast = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.table = WordTable(self._encode)
 
     @staticmethod
     @functools.cache
@@ -52,30 +56,30 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        found = [t.encode().split() for t in texts]
-        coded = pa.array([w for x in found for w in x], pa.binary()).dictionary_encode()
-        code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        ids, starts = self._words([w.decode() for w in coded.dictionary.to_pylist()])
-        size = np.diff(starts)[code]
-        after = np.cumsum(size)
-        flat = ids[np.arange(size.sum()) + np.repeat(starts[code] - (after - size), size)]
-        ends = np.cumsum([len(x) for x in found])
-        return np.split(flat, np.concatenate([[0], after])[ends[:-1]]) if texts else []
+        codes, starts = self.table.codes(texts)
+        ids, places = self.table.expand(codes)
+        return [ids[a:b] for a, b in zip(places[starts[:-1]], places[starts[1:]], strict=True)]
 
-    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and where each word's begin."""
-        pieces = [PIECES.findall(w.lower()) if PLAIN.fullmatch(w) else None for w in words]
-        joined = "".join(f"{p}\n" for own in pieces if own for p in own)
-        fast = np.array(self.fast.encode_ordinary(joined), np.int64)
-        piece_ends = np.concatenate([[0], np.flatnonzero(self.ends[fast]) + 1])
-        upto = piece_ends[np.cumsum([len(p or ()) for p in pieces], dtype=np.int64)] if words else np.zeros(0, np.int64)
-        size = np.diff(upto, prepend=0)
-        other = {i: self.exact.encode(words[i], add_special_tokens=False).ids for i, p in enumerate(pieces) if p is None}
-        if other:
-            at = np.repeat(upto[list(other)], [len(x) for x in other.values()])
-            fast = np.insert(fast, at, np.concatenate([np.array(x, np.int64) for x in other.values()]))
-            size[list(other)] = [len(x) for x in other.values()]
-        return fast, np.concatenate([[0], np.cumsum(size)])
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each word has."""
+        unusual = [i for i, w in enumerate(words) if not w or UNUSUAL.search(w)] if (
+            "" in words or UNUSUAL.search("\n".join(words))) else []
+        skip = set(unusual)
+        usual = [w for i, w in enumerate(words) if i not in skip] if skip else words
+        # Pieces end with a line break, or with a tab inside a word.
+        joined = APART.sub(r"\t\g<0>\t", "\n".join([*usual, ""]).lower()).replace("\t\t", "\t").replace(
+            "\t\n", "\n").replace("\n\t", "\n").removeprefix("\t")
+        breaks = np.frombuffer(joined.encode(), np.uint8)
+        breaks = breaks[(breaks == 9) | (breaks == 10)]
+        ids = np.array(self.fast.encode_ordinary(joined.replace("\t", "\n")), np.int64)
+        ends = np.concatenate([[0], (np.flatnonzero(self.ends[ids]) + 1)[breaks == 10]])
+        sizes = np.diff(ends)
+        if not unusual:
+            return ids, sizes
+        other = [np.array(self.exact.encode(words[i], add_special_tokens=False).ids, np.int64) for i in unusual]
+        before = np.array(unusual) - np.arange(len(unusual))
+        counts = [len(o) for o in other]
+        return np.insert(ids, np.repeat(ends[before], counts), np.concatenate(other)), np.insert(sizes, before, counts)
 
 
 def _byte_letters() -> list[str]:
