@@ -8,13 +8,22 @@ first key shared by very many rows is spread over several ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Sampled keys per range. The heaviest of many ranges then stays within
 #: about a third of the mean.
 SAMPLES_PER_RANGE = 100
 
+#: Ranges per shuffle partition. Ranges are dealt to partitions by hash, which is even only for many.
+RANGES_PER_PARTITION = 8
+
+
+def range_count(spark: SparkSession, total: int, range_bytes: int) -> int:
+    """Number of ranges that keeps each under ``range_bytes`` and all partitions busy."""
+    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(RANGES_PER_PARTITION * parallel, -(-total // range_bytes))
+
 
 def sampled_splitters(df: DataFrame, first: Column, second: Column, weight: Column,
                       total: int, n_ranges: int) -> list[tuple[int, int]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.ranges import range_index, sampled_splitters
+from orderlens.llm.ranges import range_count, range_index, sampled_splitters
 
 #: Bytes of records that one range, and so one sorting task, should hold.
 RANGE_BYTES = 1 << 30
@@ -26,10 +26,8 @@ def shard_by_size(docs: DataFrame, size: Column, n_shards: int, text: str = "tex
     Existing columns named ``shard`` or ``slot`` are replaced. An empty table
     stays empty.
     """
-    spark = docs.sparkSession
     total, rows = docs.agg(F.coalesce(F.sum(size), F.lit(0)), F.count(F.lit(1))).first()
-    parallel = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_ranges = max(n_shards, parallel, -(-total // range_bytes)) if rows else 1
+    n_ranges = max(n_shards, range_count(docs.sparkSession, total, range_bytes)) if rows else 1
     group = F.xxhash64(F.col(text))
     member = F.xxhash64(F.col(key).cast("string"), F.col(text), F.lit("member"))
     cuts = sampled_splitters(docs, group, member, size, total, n_ranges)

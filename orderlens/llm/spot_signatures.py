@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.ranges import range_index, sampled_splitters
+from orderlens.llm.ranges import range_count, range_index, sampled_splitters
 from orderlens.llm.support import words
 
 #: Common words of English, German, French and Spanish.
@@ -27,6 +27,8 @@ CHAIN_WORDS = 2
 #: Length in characters from which each word of a run is also a chain of its
 #: own. Tables and keyword lists have few common words to anchor chains.
 LONG_RUN = 80
+#: Bytes of text that one task should sort to find each document's successor.
+RANGE_BYTES = 256 << 20
 #: Likeness under which a pair may be left uncompared and counts as 0.
 LEAST_LIKENESS = 0.02
 
@@ -39,9 +41,9 @@ def with_signatures(df: DataFrame, texts: dict[str, str], anchors: list[str] | N
     anchor too. A text of common words only, or without words, has the hash
     of the whole text as its one signature. Null and empty texts have none.
     """
-    split_at = rf"(?<= )(?:{'|'.join(anchors or ANCHORS)}) "
+    split_at = _any_of(anchors or ANCHORS)
     runs = {name: F.array_remove(F.transform(F.split(F.concat(
-        F.lit(" "), F.array_join(words(F.col(text)), " "), F.lit(" ")), split_at), lambda run: F.ltrim(run)), "")
+        F.lit(" "), F.array_join(words(F.col(text)), " "), F.lit(" ")), split_at), lambda run: F.trim(run)), "")
         for name, text in texts.items()}
     # The runs are columns of their own, so that chains look up later runs without splitting again.
     split = df.withColumns(runs)
@@ -51,18 +53,24 @@ def with_signatures(df: DataFrame, texts: dict[str, str], anchors: list[str] | N
         for name, text in texts.items()})
 
 
+def _any_of(anchors: list[str]) -> str:
+    """Pattern of a space and a whole word of the list. Words are grouped by first letter, to fail early."""
+    first = sorted({a[0] for a in anchors})
+    return f" (?:{'|'.join(f'{c}(?:{"|".join(a[1:] for a in anchors if a[0] == c)})' for c in first)})(?= )"
+
+
 def _chains(runs: str, chain_words: int) -> Column:
     """Hashed chains from the start of each run on, over later runs if it is short; words of long runs."""
     later = range(1, chain_words)
 
     def first(run: Column, i: Column) -> Column:
-        return F.xxhash64(F.substring_index(F.concat(
-            run, *[F.coalesce(F.get(runs, i + n), F.lit("")) for n in later]), " ", chain_words))
+        return F.xxhash64(F.substring_index(
+            F.concat_ws(" ", run, *[F.get(runs, i + n) for n in later]), " ", chain_words))
 
     heads = F.transform(runs, first)
     long_runs = F.filter(runs, lambda run: F.length(run) > LONG_RUN)
     single = F.transform(long_runs, lambda run: F.transform(
-        F.split(F.rtrim(run), " "), lambda word: F.xxhash64(word)))
+        F.split(run, " "), lambda word: F.xxhash64(word)))
     return F.concat(heads, F.flatten(single))
 
 
@@ -98,13 +106,12 @@ def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id",
     Keys are integers. Rows are sorted range by range; the first row of each
     range is also sent to the range before it.
     """
-    spark = docs.sparkSession
     plain = docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias(text))
     order = F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63)))
     tie = F.xxhash64(text)
     size = F.octet_length(text) + 16
     total = plain.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
-    n_ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // (256 << 20)))
+    n_ranges = range_count(docs.sparkSession, total, RANGE_BYTES)
     cuts = sampled_splitters(plain, order, tie, size, total, n_ranges)
     ranged = plain.withColumns({"__a": order, "__b": tie, "__range": range_index(order, tie, cuts)})
     heads = ranged.groupBy("__range").agg(F.min(F.struct("__a", "__b")).alias("__head"))
