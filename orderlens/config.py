@@ -26,7 +26,6 @@ class Settings:
     top_categories: int = 10
     probability_threshold: float = 0.5
     rows_per_bucket: int = 2_000_000
-    max_buckets: int = 4096
     churn_features: tuple[str, ...] = ("Recency", "Frequency", "Monetary")
     segments: tuple[str, ...] = field(
         default=(

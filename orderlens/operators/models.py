@@ -102,11 +102,11 @@ def churn_candidates(n_train: int, n_features: int = 3, seed: int = DEFAULTS.see
 
 
 def repeat_candidates(n_train: int, n_features: int = 8, seed: int = DEFAULTS.seed) -> dict:
-    """Logistic regression, a tree with 50 rows per leaf, a 300-tree forest with 30."""
+    """Logistic regression, a tree of depth 5 with 50 rows per leaf, a 300-tree forest with 30."""
     return {
         "logistic_regression": LogisticRegression(maxIter=1000, regParam=1.0 / max(n_train, 1),
                                                   elasticNetParam=0.0, standardization=False),
-        "decision_tree": DecisionTreeClassifier(maxDepth=16, minInstancesPerNode=50, maxBins=256,
+        "decision_tree": DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=50, maxBins=256,
                                                 seed=seed, **TREE_SPEED),
         "random_forest": RandomForestClassifier(numTrees=300, maxDepth=8, minInstancesPerNode=30,
                                                 maxBins=256, seed=seed,

@@ -72,7 +72,7 @@ def _sample_boundaries(df: DataFrame, names: Sequence[str], n: int, buckets: int
 def running_total(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                   weight: str | Sequence[str] | None = None,
                   out: str | Sequence[str] = "running_total",
-                  rows_per_bucket: int | None = None, max_buckets: int | None = None,
+                  rows_per_bucket: int | None = None,
                   seed: int = 17, n: int | None = None) -> DataFrame:
     """Add the inclusive running sum of ``weight`` (row count when None).
 
@@ -87,10 +87,9 @@ def running_total(df: DataFrame, order_by: Sequence[str], partition_by: Sequence
     already known to save a pass over the input.
     """
     rows_per_bucket = rows_per_bucket or DEFAULTS.rows_per_bucket
-    max_buckets = max_buckets or DEFAULTS.max_buckets
     names = list(partition_by) + list(order_by)
     n = df.count() if n is None else n
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    buckets = max(1, math.ceil(n / rows_per_bucket))
     boundaries = _sample_boundaries(df, names, n, buckets, seed) if buckets > 1 else []
     types = [df.schema[c].dataType for c in names]
     staged = df.withColumn(_BUCKET, _bucket_expr(names, boundaries, types))

@@ -174,8 +174,12 @@ def top_states(summary: DataFrame, k: int = 15, measure: str = "Revenue") -> Dat
 # Churn watchlists ------------------------------------------------------------
 
 def high_risk_customers(scored: DataFrame, threshold: float = DEFAULTS.probability_threshold) -> DataFrame:
-    """Everyone with churn probability at or above ``threshold``, most likely first."""
+    """Everyone with churn probability at or above ``threshold``, most likely first.
+
+    The prediction is that of ``threshold``, whatever the table was scored with.
+    """
     return (scored.where(F.col("Churn_Probability") >= F.lit(threshold))
+            .withColumn("Predicted_Churn", F.lit(1))
             .orderBy(F.desc("Churn_Probability"), F.asc("customer_unique_id")))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULTS
@@ -59,13 +59,17 @@ def order_sequence(orders: DataFrame, customers: DataFrame, **bucket_kwargs) ->
 
 def first_two_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per person: first order id and time, and the time of the second order (or null)."""
-    po = person_orders(orders, customers).withColumn(
-        "_key", F.struct("order_purchase_timestamp", "order_id"))
-    first = po.groupBy("customer_unique_id").agg(F.min("_key").alias("_first"))
-    second = (po.join(first, on="customer_unique_id", how="inner")
-              .where(F.col("_key") > F.col("_first"))
-              .groupBy("customer_unique_id").agg(F.min("_key").alias("_second")))
-    return (first.join(second, on="customer_unique_id", how="left")
+    # The rank limit is applied before the shuffle, so a person with very many
+    # orders sends two from each task.
+    by_time = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
+    key = F.struct("order_purchase_timestamp", "order_id")
+    early = (person_orders(orders, customers)
+             .select("customer_unique_id", "order_purchase_timestamp", "order_id",
+                     F.dense_rank().over(by_time).alias("_place"))
+             .where(F.col("_place") <= 2))
+    return (early.groupBy("customer_unique_id")
+            .agg(F.min(F.when(F.col("_place") == 1, key)).alias("_first"),
+                 F.min(F.when(F.col("_place") == 2, key)).alias("_second"))
             .select("customer_unique_id",
                     F.col("_first.order_id").alias("first_order_id"),
                     F.col("_first.order_purchase_timestamp").alias("first_order_date"),

@@ -55,14 +55,16 @@ def _source(spark: SparkSession, data_dir: str, names: Sequence[str]) -> Catalog
 # Ingest and features ---------------------------------------------------------
 
 def raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-               fmt: str = "parquet", paths: dict[str, str] | None = None) -> DataFrame:
+               fmt: str = "parquet", paths: dict[str, str] | None = None,
+               null_tokens: Sequence[str] = ()) -> DataFrame:
     """Load the nine raw tables with declared schemas and write typed copies of seven.
 
     A missing table is logged and skipped. Nothing is dropped, trimmed or
-    re-cased. Returns one row per table found with its row and column count.
+    re-cased. ``null_tokens`` lists spellings of a missing value in CSV files,
+    such as ``NA``. Returns one row per table found with its row and column count.
     """
     out_dir = _out(spark, out_dir, "raw_ingest")
-    catalog = load_catalog(spark, data_dir, fmt=fmt, paths=paths)
+    catalog = load_catalog(spark, data_dir, fmt=fmt, paths=paths, null_tokens=null_tokens)
     for name in catalog.missing:
         log.warning("raw table %s is missing and was skipped", name)
     for name in CLEANED_TABLES:
@@ -152,20 +154,18 @@ def best_churn_model(spark: SparkSession, out_dir: str) -> tuple[str, PipelineMo
 
 def churn_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        threshold: float = DEFAULTS.probability_threshold,
-                       rfm: DataFrame | None = None) -> DataFrame:
-    """Score every person with the saved best churn model; write the scored table and high-risk list.
+                       rfm: DataFrame | None = None, reuse_model: bool = False) -> DataFrame:
+    """Train the churn models, score every person with the best; write the scored table and high-risk list.
 
-    Trains and saves the model first when ``out_dir`` holds none yet. ``rfm``
-    may pass an already written segment table.
+    Persons always come from ``data_dir``, or from ``rfm``, an already
+    written segment table of it. With ``reuse_model`` they are scored by the
+    model that an earlier run left in ``out_dir``.
     """
     out_dir = _out(spark, out_dir, "churn_risk_scoring")
-    try:
-        best, model = best_churn_model(spark, out_dir)
-        rfm = rfm if rfm is not None else spark.read.parquet(_path(out_dir, "rfm_customer_segments"))
-    except AnalysisException:
-        rfm = rfm if rfm is not None else rfm_segment_build(spark, data_dir, out_dir)
+    rfm = rfm if rfm is not None else rfm_segment_build(spark, data_dir, out_dir)
+    if not reuse_model:
         churn_model_train_select(spark, data_dir, out_dir, rfm=rfm)
-        best, model = best_churn_model(spark, out_dir)
+    _, model = best_churn_model(spark, out_dir)
     labelled = sg.add_churn_label(rfm)
     scored = md.score(labelled, model, "Churn_Probability", "Predicted_Churn", threshold).select(
         *sg.RFM_COLUMNS, "Churn", "Churn_Probability", "Predicted_Churn")
@@ -176,13 +176,10 @@ def churn_risk_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def churn_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Importance of recency, frequency and spend in the best churn model, largest first."""
+    """Importance of recency, frequency and spend in the best churn model of ``data_dir``, largest first."""
     out_dir = _out(spark, out_dir, "churn_feature_importance")
-    try:
-        _, model = best_churn_model(spark, out_dir)
-    except AnalysisException:
-        churn_model_train_select(spark, data_dir, out_dir)
-        _, model = best_churn_model(spark, out_dir)
+    churn_model_train_select(spark, data_dir, out_dir)
+    _, model = best_churn_model(spark, out_dir)
     pairs = md.feature_importance(model, list(DEFAULTS.churn_features))
     return spark.createDataFrame(pairs, "feature string, importance double")
 
@@ -217,7 +214,7 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     """Train the balanced 90-day repeat forest and score every eligible person.
 
     Writes the feature table, the scored table, the model with its encoding
-    and a report of held-out AUC, per-class metrics and the top 15
+    and a report of held-out AUC, per-class metrics and all feature
     importances.
     """
     out_dir = _out(spark, out_dir, "retention_90_train_score")
@@ -239,7 +236,7 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     test_scored = test_scored.withColumn("prediction", F.col("prediction").cast("int"))
     auc = mt.roc_auc(test_scored, "repeat_within_90", "_prob").first()["roc_auc"]
     report = mt.classification_report(test_scored, "repeat_within_90", "prediction")
-    top = md.feature_importance(PipelineModel(stages=[forest]), names)[:15]
+    top = md.feature_importance(PipelineModel(stages=[forest]), names)
     write_table(report, _path(out_dir, "retention_class_report"))
     write_table(spark.createDataFrame(top, "feature string, importance double"),
                 _path(out_dir, "retention_feature_importance"))
@@ -248,21 +245,15 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     train.unpersist()
 
     scored = md.positive_probability(model.transform(f90), "Repeat_Probability")
-    scored = f90.join(scored.select("customer_unique_id", "Repeat_Probability"),
-                      on="customer_unique_id", how="inner").select(*f90.columns, "Repeat_Probability")
-    return _write_read(scored, _path(out_dir, "retention_model_scored"))
+    return _write_read(scored.select(*f90.columns, "Repeat_Probability"), _path(out_dir, "retention_model_scored"))
 
 
 def retention_feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                  k: int = 15) -> DataFrame:
-    """The ``k`` most important encoded features of the 90-day forest."""
+    """The ``k`` most important encoded features of the 90-day forest, trained on ``data_dir``."""
     out_dir = _out(spark, out_dir, "retention_feature_importance")
-    path = _path(out_dir, "retention_feature_importance")
-    try:
-        top = spark.read.parquet(path)
-    except AnalysisException:
-        retention_90_train_score(spark, data_dir, out_dir)
-        top = spark.read.parquet(path)
+    retention_90_train_score(spark, data_dir, out_dir)
+    top = spark.read.parquet(_path(out_dir, "retention_feature_importance"))
     return top.orderBy(F.desc("importance"), F.asc("feature")).limit(k)
 
 
@@ -301,11 +292,13 @@ def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Run every stage from raw tables to scored tables, models and reports.
 
     Each stage writes its outputs and then a marker; with ``resume`` a rerun
-    skips stages whose marker exists, so a stopped run continues where it
-    left off. Returns one row per stage: name, output folder, rows of its
+    skips stages whose marker was written for the same input files, so a
+    stopped run continues where it left off and new data is never answered
+    with old results. Returns one row per stage: name, output folder, rows of its
     main output and whether it ran or was resumed.
     """
     out_dir = _out(spark, out_dir, "full_refresh_run")
+    source = _input_state(spark, data_dir)
     stages = [
         ("raw_ingest", lambda d: raw_ingest(spark, data_dir, d)),
         ("rfm_segment_build", lambda d: rfm_segment_build(spark, data_dir, d)),
@@ -322,16 +315,24 @@ def full_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
         stage_dir = _path(out_dir, name)
         marker = _path(stage_dir, "_STAGE_DONE")
         meta = _marker(spark, marker) if resume else None
-        if meta is not None:
+        if meta is not None and meta.get("input") == source:
             rows.append((name, stage_dir, meta["rows"], "resumed"))
             continue
         result = run(stage_dir)
         n = result.count()
-        _write_json(spark, marker, {"rows": n})
+        _write_json(spark, marker, {"rows": n, "input": source})
         rows.append((name, stage_dir, n, "ran"))
     return spark.createDataFrame(rows, "stage string, output string, rows bigint, status string")
 
 
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    """Number and checksum of the input files' paths, sizes and times; their content is not read."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(data_dir)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("h")))
+    n, check = files.agg(F.count(F.lit(1)), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    return f"{n}:{check}"
+
+
 def _reports(spark: SparkSession, data_dir: str, out_dir: str, stage_dir: str) -> DataFrame:
     """Write the segment, churn, state and retention reports from the scored tables."""
     scored = spark.read.parquet(_path(out_dir, "churn_risk_scoring", "rfm_customer_segments_scored"))

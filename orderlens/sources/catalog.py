@@ -50,13 +50,16 @@ def read_table(spark: SparkSession, path: str, name: str | None = None, fmt: str
                null_tokens: Iterable[str] = ()) -> DataFrame:
     """Read one table and bind its declared schema when ``name`` has one.
 
-    CSV is read as text with a header, quoted newlines kept inside their
-    record (``multiLine``) and doubled quotes unescaped; ``null_tokens`` lists
-    extra spellings of a missing value such as ``NA``.
+    CSV is read as text with a header and doubled quotes unescaped;
+    ``null_tokens`` lists extra spellings of a missing value such as ``NA``.
+    Quoted line breaks are allowed in reviews and unnamed tables, which are
+    then read file by file; other tables are split across tasks. If the files
+    of a folder do not share one column order, reading them fails.
     """
     if fmt == "csv":
-        df = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", True).option("mode", "FAILFAST").csv(path))
+        reader = (spark.read.option("header", True).option("escape", '"')
+                  .option("multiLine", name not in SCHEMAS or name == "reviews").option("mode", "FAILFAST"))
+        df = reader.option("enforceSchema", False).schema(reader.csv(path).schema).csv(path)
         tokens = list(null_tokens)
         if tokens:
             df = df.select(*[

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.sources.schemas import SCHEMAS
@@ -29,6 +30,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that ``write_batch`` has stored so far; none if nothing was written yet."""
+    full = f"{schema}, batch_id long"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], full)
+
+
 def run_available(queries) -> None:
     """Wait until ``availableNow`` queries have read everything and stopped, re-raising failures."""
     for query in queries if isinstance(queries, (list, tuple)) else [queries]:

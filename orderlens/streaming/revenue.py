@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import month_bucket
 from orderlens.session import scratch_path
-from orderlens.streaming.common import run_available, table_stream, write_batch
+from orderlens.streaming.common import read_batches, run_available, table_stream, write_batch
 
 EVENT_COLUMNS = ["order_id", "month", "cents"]
 STATE_SCHEMA = "month string, pending long, seen boolean"
@@ -70,7 +70,7 @@ def _sink(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_month = batch.groupBy("month").agg(F.sum("cents").alias("cents"))
         write_batch(per_month, deltas, batch_id)
-        totals = (batch.sparkSession.read.parquet(deltas).groupBy("month")
+        totals = (read_batches(batch.sparkSession, deltas, "month string, cents long").groupBy("month")
                   .agg((F.sum("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("revenue")))
         totals.write.mode("overwrite").parquet(table)
     return handle
@@ -91,7 +91,8 @@ def start_monthly_revenue(spark: SparkSession, orders_source: str, items_source:
 
 
 def monthly_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/monthly_revenue").select("month", "revenue").orderBy("month")
+    return spark.read.schema("month string, revenue decimal(18,2)").parquet(
+        f"{out_dir}/monthly_revenue").select("month", "revenue").orderBy("month")
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None,

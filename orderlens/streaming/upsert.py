@@ -14,15 +14,23 @@ is simply run again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import floored_days
 from orderlens.session import materialize
-from orderlens.streaming.common import write_batch
+from orderlens.streaming.common import read_batches, write_batch
 
 MONEY = "decimal(18,2)"
+#: Columns of the stored tables, so that a table without rows yet reads as empty.
+STORED = {
+    "orders": "order_id string, customer_id string, order_purchase_timestamp timestamp_ntz",
+    "item_values": "order_id string, value decimal(29,2), rows long",
+    "records": "customer_id string, customer_unique_id string",
+    "person_log": f"customer_unique_id string, total_orders long, total_spent {MONEY}, "
+                  "last_purchase_date timestamp_ntz",
+    "merged": "merged_batch long",
+}
 PERSON_COLUMNS = ["customer_unique_id", "total_orders", "total_spent", "average_order_value",
                   "last_purchase_date", "recency_days"]
 
@@ -50,16 +58,11 @@ class PersonFeatureStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, upto: int | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self._path(name))
-        except AnalysisException:
-            return None
-        return df if upto is None else df.where(F.col("batch_id") <= upto)
+    def _read(self, name: str) -> DataFrame:
+        return read_batches(self.spark, self._path(name), STORED[name])
 
     def merged_batches(self) -> set[int]:
-        done = self._read("merged")
-        return set() if done is None else {r["batch_id"] for r in done.select("batch_id").distinct().collect()}
+        return {r["batch_id"] for r in self._read("merged").select("batch_id").distinct().collect()}
 
     def merge(self, batch_id: int, orders: DataFrame, items: DataFrame, customers: DataFrame) -> None:
         """Merge one batch; merging the same ``batch_id`` again leaves the table unchanged."""
