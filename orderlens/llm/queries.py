@@ -27,12 +27,13 @@ RECORD_BYTES = 16
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of each document, for 40 shards of near-equal bytes."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)) + RECORD_BYTES).cast("long")
-    placed = sharding.shard_by_size(docs, size, SHARDS)
+    # Measured before the shuffle, which then carries no text.
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    placed = sharding.shard_by_size(docs, F.col("size"), SHARDS)
     return placed.select(
-        "doc_id", size.alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 
