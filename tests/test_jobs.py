@@ -104,4 +104,4 @@ def test_saved_retention_model_scores_the_feature_table_alone(spark, data_root,
     again = positive_probability(model.transform(features), "p").select("customer_unique_id", "p").collect()
     assert sorted((r.customer_unique_id, r.p) for r in again) == [tuple(r) for r in rows]
     top = spark.read.parquet(f"{tmp_out}/retention_feature_importance").collect()
-    assert len(top) == 15 and len({r.feature for r in top}) == 15
+    assert len(top) == len({r.feature for r in top}) == model.stages[-1].numFeatures
