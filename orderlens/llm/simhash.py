@@ -4,8 +4,8 @@ The 64 fingerprint bits are dealt to parts of correlated bits. If the
 parts' thresholds add up to ``max_bits - parts + 1``, two fingerprints
 within ``max_bits`` bits agree in some part up to its threshold. Thresholds
 may differ: dynamic programming picks those with the fewest estimated
-candidates. Probing drops every fingerprint that shares no part with
-another. What is left is verified through midpoints: two fingerprints are
+candidates. Probing drops every fingerprint that shares no part, and no
+slice of the other bits, with another. What is left is verified through midpoints: two fingerprints are
 within ``max_bits`` bits exactly if both lie within half that distance of
 one value, so each group around a value is linked to one of its members
 and no group is expanded into pairs.
@@ -111,6 +111,25 @@ def _around(value: Column, bits: list[int], radius: int) -> Column:
     return F.zip_with(masks, far, lambda m, r: F.struct(value.bitwiseXOR(m).alias("at"), r.alias("far")))
 
 
+def _part_keys(value: Column, part: int, bits: list[int], threshold: int, max_bits: int) -> list[Column]:
+    """Keys under which fingerprints meet that agree in a part up to its threshold.
+
+    The other bits are cut into ``max_bits + 1`` slices, of which similar
+    fingerprints share one. Each key holds a slice besides the part, since
+    unlike fingerprints often share the few bits of a part by chance.
+    """
+    near = _around(value.bitwiseAND(F.lit(_mask(bits))), bits, threshold)
+    others = [b for b in range(BITS) if b not in bits]
+
+    def keys(number: int) -> Column:
+        own = value.bitwiseAND(F.lit(_mask(others[number::max_bits + 1])))
+        return F.transform(near, lambda x: F.struct(
+            F.lit(part).alias("part"), F.lit(number).alias("slice"), x["at"].bitwiseOR(own).alias("at"),
+            x["far"].alias("far")))
+
+    return [keys(number) for number in range(max_bits + 1)]
+
+
 def candidate_counts(fingerprints: DataFrame, parts: list[list[int]], max_bits: int) -> list[list[float]]:
     """Estimated candidate pairs of each part by threshold, from -1 (part unused) to ``max_bits``.
 
@@ -155,14 +174,13 @@ def similar_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, parts: int
     dealt = bit_parts(fingerprints, parts)
     thresholds = allocate_thresholds(candidate_counts(fingerprints, dealt, max_bits), max_bits)
     value = F.col("fingerprint")
-    probes = [F.transform(_around(value.bitwiseAND(F.lit(_mask(bits))), bits, t), lambda x, i=i: F.struct(
-        F.lit(i).alias("part"), x["at"].alias("at"), x["far"].alias("far")))
-        for i, (bits, t) in enumerate(zip(dealt, thresholds)) if t >= 0]
+    probes = [keys for i, (bits, t) in enumerate(zip(dealt, thresholds)) if t >= 0
+              for keys in _part_keys(value, i, bits, t, max_bits)]
     probed = fingerprints.select("fingerprint", F.explode(F.concat(*probes)).alias("p"))
-    shared = probed.groupBy("p.part", "p.at").agg(F.count(F.lit(1)).alias("n"), F.min("p.far").alias("least")).where(
-        "n > 1 and least = 0").select("part", "at")
-    met = materialize(probed.select("fingerprint", "p.part", "p.at").join(
-        shared, ["part", "at"], "left_semi").select("fingerprint").distinct())
+    shared = probed.groupBy("p.part", "p.slice", "p.at").agg(F.count(F.lit(1)).alias("n"), F.min("p.far").alias("least")).where(
+        "n > 1 and least = 0").select("part", "slice", "at")
+    met = materialize(probed.select("fingerprint", "p.part", "p.slice", "p.at").join(
+        shared, ["part", "slice", "at"], "left_semi").select("fingerprint").distinct())
 
     spread = met.select("fingerprint", F.explode(_around(value, list(range(BITS)), -(-max_bits // 2))).alias("m"))
     member = F.struct(F.col("m.far").alias("far"), "fingerprint")

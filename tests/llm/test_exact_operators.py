@@ -87,6 +87,18 @@ def test_near_copies_match_all_pairs(spark, docs, rows):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("thresholds", [[0, 0, 0], [1, -1, 0], [-1, 0, 1], [2, -1, -1]])
+def test_links_join_all_similar_fingerprints_under_any_thresholds(spark, monkeypatch, thresholds):
+    monkeypatch.setattr(simhash, "allocate_thresholds", lambda costs, max_bits: thresholds)
+    rng = random.Random(5)
+    base = [rng.getrandbits(64) for _ in range(40)]
+    changed = [b ^ (1 << i) ^ (1 << j) for b in base[:30] for i, j in [rng.sample(range(64), 2)]]
+    further = [b ^ 0b111 for b in base[30:]]
+    signed = [(v - (1 << 64) if v >> 63 else v,) for v in [*base, *changed, *further]]
+    links = {frozenset(r) for r in simhash.similar_links(spark.createDataFrame(signed, "fingerprint long")).collect()}
+    assert links == {frozenset((a, b)) for (a,), (b,) in zip(signed[:30], signed[40:70])}
+
+
 def test_thresholds_add_up_and_cost_least():
     assert allocate_thresholds([[0, 1, 30], [0, 50, 900], [0, 5, 90]], 2) in ([1, -1, 0], [0, 0, 0])
     assert sum(allocate_thresholds([[0, 9, 99], [0, 1, 2], [0, 9, 99]], 2)) == 0
