@@ -1,78 +1,41 @@
 """Monthly revenue maintained from order and item streams, late rows included.
 
-Both streams are mapped to one event shape and grouped by ``order_id`` in
-a stateful operator. Its state per order holds the order's month (once the
-order has arrived) and the item value still waiting for it. When the month
-is known, waiting value is released as a ``(month, amount)`` contribution;
-an order's first arrival also releases a zero so that months with only
-item-less orders appear. Each micro-batch's contributions are summed per
-month and stored as that batch's partition; the month table is the sum over
-batches and is rewritten after each batch. No watermark is set, because no
-delay is too long for an item to count.
+Items are joined to their order as streams, so an item counts once, in the
+batch in which both have arrived, whichever came first. Orders also add a
+zero to their month, so that months with only item-less orders appear. The
+month totals of a batch are those of the batch before plus its own rows; a
+batch that is run again after a failure rewrites its own totals only. No
+watermark is set, because no delay is too long for an item to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.functions import month_bucket
 from orderlens.session import scratch_path
 from orderlens.streaming.common import read_batches, run_available, table_stream, write_batch
 
-EVENT_COLUMNS = ["order_id", "month", "cents"]
-STATE_SCHEMA = "month string, pending long, seen boolean"
-OUTPUT_SCHEMA = "month string, cents long"
-
-
-def order_events(orders: DataFrame) -> DataFrame:
-    """An order's arrival: its id and purchase month."""
-    return orders.select("order_id", month_bucket("order_purchase_timestamp").alias("month"),
-                         F.lit(None).cast("long").alias("cents"))
+TOTALS = "month string, cents long"
 
 
-def item_events(items: DataFrame) -> DataFrame:
-    """An item's arrival: its order id and value in cents (exact, from decimal money)."""
+def revenue_events(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``month`` and ``cents`` (exact, from decimal money) of each item, and a zero for each order."""
+    months = orders.select("order_id", month_bucket("order_purchase_timestamp").alias("month")).where(
+        "order_id is not null and month is not null")
     cents = ((F.col("price") + F.col("freight_value")) * F.lit(100)).cast("long")
-    return items.select("order_id", F.lit(None).cast("string").alias("month"), cents.alias("cents"))
-
-
-def attribute_revenue(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Release an order's waiting item value to its month once the month is known."""
-    month, pending, seen = state.get if state.exists else (None, 0, False)
-    first_arrival = False
-    for pdf in batches:
-        if month is None:
-            months = pdf["month"].dropna()
-            if len(months):
-                month = str(months.iloc[0])
-        if not seen and pdf["month"].notna().any():
-            seen, first_arrival = True, True
-        pending += int(pdf["cents"].fillna(0).sum())
-    out = []
-    if month is not None:
-        if first_arrival:
-            out.append((month, 0))
-        if pending:
-            out.append((month, pending))
-            pending = 0
-    state.update((month, int(pending), bool(seen)))
-    yield pd.DataFrame(out, columns=["month", "cents"])
+    values = items.select("order_id", F.coalesce(cents, F.lit(0)).alias("cents"))
+    sold = months.dropDuplicates(["order_id"]).join(values, "order_id").select("month", "cents")
+    return sold.unionByName(months.select("month", F.lit(0).cast("long").alias("cents")))
 
 
 def _sink(out_dir: str):
-    deltas, table = f"{out_dir}/month_deltas", f"{out_dir}/monthly_revenue"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        per_month = batch.groupBy("month").agg(F.sum("cents").alias("cents"))
-        write_batch(per_month, deltas, batch_id)
-        totals = (read_batches(batch.sparkSession, deltas, "month string, cents long").groupBy("month")
-                  .agg((F.sum("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("revenue")))
-        totals.write.mode("overwrite").parquet(table)
+        before = read_batches(batch.sparkSession, f"{out_dir}/month_totals", TOTALS).where(
+            F.col("batch_id") == batch_id - 1)
+        totals = before.select("month", "cents").unionByName(batch).groupBy("month").agg(F.sum("cents").alias("cents"))
+        write_batch(totals, f"{out_dir}/month_totals", batch_id)
     return handle
 
 
@@ -81,22 +44,22 @@ def start_monthly_revenue(spark: SparkSession, orders_source: str, items_source:
     """Start the query over Parquet files arriving under the two sources."""
     orders = table_stream(spark, orders_source, "shop_orders", max_files_per_trigger)
     items = table_stream(spark, items_source, "order_items", max_files_per_trigger)
-    events = order_events(orders).unionByName(item_events(items)).where(F.col("order_id").isNotNull())
-    contributions = events.groupBy("order_id").applyInPandasWithState(
-        attribute_revenue, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (contributions.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = (revenue_events(orders, items).writeStream.option("checkpointLocation", f"{out_dir}/_checkpoint")
               .foreachBatch(_sink(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def monthly_revenue_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema("month string, revenue decimal(18,2)").parquet(
-        f"{out_dir}/monthly_revenue").select("month", "revenue").orderBy("month")
+    """Revenue per month after the latest batch."""
+    stored = read_batches(spark, f"{out_dir}/month_totals", TOTALS)
+    latest = stored.agg(F.max("batch_id")).first()[0]
+    revenue = (F.col("cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)").alias("revenue")
+    return stored.where(F.col("batch_id") == F.lit(latest)).select("month", revenue).orderBy("month")
 
 
 def streaming_monthly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              max_files_per_trigger: int | None = 1) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the order and item files of ``data_dir`` as streams and return the month table."""
     out_dir = out_dir or scratch_path(spark, "streaming_monthly_revenue")
     base = data_dir.rstrip("/")

@@ -65,3 +65,17 @@ def test_streaming_revenue_counts_late_items_once(spark, tmp_out):
     revenue.run_available(revenue.start_monthly_revenue(spark, orders_src, items_src, out, 1))
     got = {r.month: r.revenue for r in revenue.monthly_revenue_table(spark, out).collect()}
     assert got == {"2021-03": Decimal("22.00"), "2021-04": Decimal("7.50")}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_ingest_keeps_the_first_of_conflicting_copies(spark, tmp_out, files_per_batch):
+    src, out = os.path.join(tmp_out, "landing"), os.path.join(tmp_out, f"out{files_per_batch}")
+    for i, status in enumerate(["created", "shipped", "delivered"]):
+        land(src, f"shop_orders-{9 - i}.parquet", [order("a", status=status), order("a", status="late"),
+                                                   order(f"b{i}", status=status)], ORDER_SCHEMA)
+        os.utime(os.path.join(src, f"shop_orders-{9 - i}.parquet"), (1_600_000_000 + i, 1_600_000_000 + i))
+    ingest.run_available(ingest.start_orders_ingest(spark, src, out, files_per_batch))
+    cleaned = ingest.cleaned_orders(spark, out)
+    assert cleaned.columns == ORDER_SCHEMA.names
+    got = {r.order_id: r.order_status for r in cleaned.collect()}
+    assert got == {"a": "created", "b0": "created", "b1": "shipped", "b2": "delivered"}
