@@ -104,7 +104,8 @@ def churn_model_train_select(spark: SparkSession, data_dir: str, out_dir: str |
 
     The label is built from recency and frequency, two of the three model
     inputs, so near-perfect held-out scores are expected (label leakage).
-    Writes ``model_comparison`` and ``models/<best model name>``.
+    Writes ``model_comparison``, ``models/<best model name>`` and that model's
+    held-out ``churn_class_report`` and ``churn_confusion_matrix``.
     """
     out_dir = _out(spark, out_dir, "churn_model_train_select")
     rfm = rfm if rfm is not None else rfm_segment_build(spark, data_dir, out_dir)
@@ -128,6 +129,9 @@ def churn_model_train_select(spark: SparkSession, data_dir: str, out_dir: str |
     best = ranked[0]["model"]
     fitted[best].write().overwrite().save(_path(out_dir, "models", best))
     _write_json(spark, _path(out_dir, "models", "best.json"), {"model": best, "features": features})
+    held_out = preds.where(F.col("model") == best)
+    write_table(mt.classification_report(held_out, "Churn", "prediction"), _path(out_dir, "churn_class_report"))
+    write_table(mt.confusion_matrix(held_out, "Churn", "prediction"), _path(out_dir, "churn_confusion_matrix"))
     train.unpersist()
     return _ordered_comparison(comparison, list(fitted))
 
@@ -214,8 +218,8 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     """Train the balanced 90-day repeat forest and score every eligible person.
 
     Writes the feature table, the scored table, the model with its encoding
-    and a report of held-out AUC, per-class metrics and all feature
-    importances.
+    and a report of held-out AUC, ROC curve, per-class metrics and all
+    feature importances.
     """
     out_dir = _out(spark, out_dir, "retention_90_train_score")
     c = _source(spark, data_dir, ["shop_orders", "customers", "order_items", "payments", "reviews",
@@ -238,6 +242,7 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     report = mt.classification_report(test_scored, "repeat_within_90", "prediction")
     top = md.feature_importance(PipelineModel(stages=[forest]), names)
     write_table(report, _path(out_dir, "retention_class_report"))
+    write_table(mt.roc_curve(test_scored, "repeat_within_90", "_prob"), _path(out_dir, "retention_roc_curve"))
     write_table(spark.createDataFrame(top, "feature string, importance double"),
                 _path(out_dir, "retention_feature_importance"))
     _write_json(spark, _path(out_dir, "retention_auc.json"), {"test_auc": auc, "features": names})

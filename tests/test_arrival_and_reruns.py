@@ -57,4 +57,10 @@ def test_scoring_follows_new_input_and_keeps_all_importances(spark, data_root, t
     shutil.copytree(f"{data_root}/sf0.001", small, ignore=shutil.ignore_patterns("customers.parquet"))
     shutil.copytree(f"{tmp_out}/half.parquet", f"{small}/customers.parquet")
     assert 0 < jobs.churn_risk_scoring(spark, small, out).count() < first
+    held_out = spark.read.parquet(f"{out}/churn_split").where("split = 'test'").count()
+    matrix = spark.read.parquet(f"{out}/churn_confusion_matrix")
+    assert matrix.agg(F.sum(matrix.columns[-1])).first()[0] == held_out
+    assert spark.read.parquet(f"{out}/churn_class_report").count() > 2
     assert jobs.retention_feature_importance(spark, small, out, k=30).count() > 15
+    curve = spark.read.parquet(f"{out}/retention_roc_curve")
+    assert curve.count() >= 2
