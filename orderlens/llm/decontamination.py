@@ -1,15 +1,16 @@
 """Benchmark passages found through a positional inverted index.
 
 Benchmark texts are cut into windows of consecutive words. For each window
-the two words that are rarest in the corpus are chosen. The postings
-(document, position) of the rarest are intersected with those of the second,
-both moved back by the word's offset in the window, and what is left is
-compared word by word.
+the two words that are rarest in the corpus are chosen, and the places of all
+such words are stored as postings (text, position, word). The postings of a
+window's rarest word are intersected with those of its second by text and
+position. Only texts with a place left are read again, and compared word by
+word there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.support import small_side, words
@@ -51,66 +52,111 @@ def rare_terms(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataF
         F.coalesce(F.get("r", F.lit(1)), F.get("r", F.lit(0))).alias("second"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
-                  window_words: int = WINDOW_WORDS, near_words: int = NEAR_WORDS) -> DataFrame:
-    """One row per document and matching window, and at least one without a match for each document.
+def word_postings(docs: DataFrame, windows: DataFrame, text: str = "text") -> DataFrame:
+    """Where the two rarest words of any window stand: ``hash`` of the text, ``pos`` and ``code`` of the word.
+
+    Equal texts are listed once.
+    """
+    rare = windows.select(F.explode(F.array("first.term", "second.term")).alias("term")).select(
+        F.xxhash64("term").alias("code")).distinct()
+    placed = docs.select(F.xxhash64(F.col(text)).alias("hash"), F.posexplode(words(F.col(text))).alias("pos", "term"))
+    return placed.select("hash", "pos", F.xxhash64("term").alias("code")).join(small_side(rare, 16), "code").distinct()
 
-    Returns ``row`` (a number for each input row), ``key``, ``text_hash``,
-    ``n_words``, ``start`` and ``length`` of the match in words, ``items``
-    (ids of the benchmark texts that hold the window) and ``kind``:
-    ``phrase`` for the window word by word, ``near`` where its two rarest
-    words are within ``near_words`` words of their distance in the window.
-    Rows without a match have nulls from ``start`` on.
 
-    Null and empty texts have no words. Repeated rows and keys are searched
-    one by one. ``docs`` should be read from storage, so that a task that
-    runs again numbers its rows alike.
+def close_places(postings: DataFrame, windows: DataFrame, near_words: int = NEAR_WORDS) -> DataFrame:
+    """Places (``hash``, ``start``, ``window``) where a window's two rarest words are near their distance.
+
+    ``window`` is the hash of the phrase. Positions meet by stretches of the
+    text, so that a word that fills a long text is not paired with all its places.
+    """
+    stretch = 2 * near_words + 1
+    pairs = windows.select(
+        F.xxhash64("phrase").alias("window"), F.xxhash64("first.term").alias("code"),
+        F.xxhash64("second.term").alias("other"), F.col("first.offset").alias("offset"),
+        (F.col("second.offset") - F.col("first.offset")).alias("distance"))
+    due = F.col("pos") + F.col("distance")
+    ends = F.array_distinct(F.array(*(F.floor((due + d) / stretch) for d in (-near_words, near_words))))
+    firsts = postings.join(small_side(pairs, 64), "code").select(
+        "hash", "window", (F.col("pos") - F.col("offset")).alias("start"), F.col("other").alias("code"),
+        due.alias("due"), F.explode(ends).alias("stretch"))
+    seconds = postings.select("hash", "code", "pos", F.floor(F.col("pos") / stretch).alias("stretch"))
+    same = [firsts[c] == seconds[c] for c in ("hash", "code", "stretch")]
+    return firsts.join(seconds, [*same, F.abs(seconds["pos"] - firsts["due"]) <= near_words], "left_semi").select(
+        "hash", "start", "window")
+
+
+def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS,
+                  near_words: int = NEAR_WORDS) -> DataFrame:
+    """The benchmark windows in each text that has any: ``text_hash`` and an array ``passages``.
+
+    A passage has ``start`` and ``length`` in words, ``items`` (ids of the
+    benchmark texts that hold the window) and ``exact``: true for the window
+    word by word, false where only its two rarest words are within
+    ``near_words`` words of their distance in the window.
+
+    Equal texts have one row. Null and empty texts have none.
     """
-    windows = materialize(rare_terms(docs, phrase_windows(items, window_words=window_words), text)).withColumn(
-        "code", F.xxhash64("first.term"))
-    postings = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                           F.xxhash64(F.col(text)).alias("text_hash"), words(F.col(text)).alias("w")).select(
-        "row", "key", "text_hash", "w", F.posexplode_outer("w").alias("pos", "term")).withColumn(
-        "code", F.xxhash64("term"))
-    start = F.col("pos") - F.col("first.offset")
-    whole = (start >= 0) & (F.slice("w", F.greatest(start, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase"))
-    lowest = F.greatest(start + F.col("second.offset") - near_words, F.lit(0))
-    around = F.slice("w", lowest + 1, F.greatest(start + F.col("second.offset") + near_words + 1 - lowest, F.lit(0)))
-    near = (F.col("term") == F.col("first.term")) & F.array_contains(around, F.col("second.term"))
-    # A row that the left join leaves without a window stands for its document, once per document.
-    none = F.struct(F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("length"),
-                    F.lit(None).cast("array<string>").alias("items"), F.lit(None).cast("string").alias("kind"))
-    match = F.struct(start.alias("start"), F.size("phrase").alias("length"), "items",
-                     F.when(whole, "phrase").otherwise("near").alias("kind"))
-    head = F.coalesce("pos", F.lit(0)) == 0
-    found = postings.join(small_side(windows, 600), (postings["code"] == windows["code"]) & (whole | near), "left").where(
-        F.col("phrase").isNotNull() | head)
-    hits = F.when(F.col("phrase").isNull(), F.array(none)).when(head, F.array(none, match)).otherwise(F.array(match))
-    return found.select("row", "key", "text_hash", F.size("w").cast("long").alias("n_words"), F.inline(hits))
-
-
-def contamination_report(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
+    windows = materialize(rare_terms(docs, phrase_windows(items, window_words=window_words), text))
+    places = close_places(materialize(word_postings(docs, windows, text)), windows, near_words)
+    found = materialize(places.join(
+        small_side(windows.withColumn("window", F.xxhash64("phrase")), 600), "window").groupBy("hash").agg(
+        F.collect_set(F.struct("start", "phrase", "items", "first", "second")).alias("places")))
+    # Only texts with a place are shuffled, and copies are merged before that.
+    texts = docs.select(F.xxhash64(F.col(text)).alias("hash"), F.col(text).alias("text")).join(
+        small_side(found.select("hash"), 16), "hash", "left_semi").groupBy("hash").agg(F.first("text").alias("text"))
+
+    def is_exact(w: Column, p: Column) -> Column:
+        return (p["start"] >= 0) & (F.slice(w, F.greatest(p["start"], F.lit(0)) + 1, F.size(p["phrase"])) == p["phrase"])
+
+    def is_near(w: Column, p: Column) -> Column:
+        due = p["start"] + p["second"]["offset"]
+        lowest = F.greatest(due - near_words, F.lit(0))
+        around = F.slice(w, lowest + 1, F.greatest(due + near_words + 1 - lowest, F.lit(0)))
+        return (F.get(w, p["start"] + p["first"]["offset"]) == p["first"]["term"]) & F.array_contains(
+            around, p["second"]["term"])
+
+    def compared(w: Column) -> Column:
+        return F.transform(F.filter("places", lambda p: is_exact(w, p) | is_near(w, p)), lambda p: F.struct(
+            p["start"].alias("start"), F.size(p["phrase"]).alias("length"), p["items"].alias("items"),
+            is_exact(w, p).alias("exact")))
+
+    # As an array's only element, a text's words are made once for all its places.
+    passages = F.get(F.transform(F.array(words(F.col("text"))), compared), F.lit(0))
+    return materialize(texts.join(found, "hash").select(F.col("hash").alias("text_hash"), passages.alias("passages")))
+
+
+def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
+                         **options) -> DataFrame:
     """One row per document: how many of its words lie in benchmark windows, and of which items.
 
     Returns ``key``, ``text_hash``, ``n_words``, ``n_hit`` (words inside any
     exact window), ``items`` (sorted ids) and ``near`` (matches that are close
     to a window but not exact).
     """
-    found = find_passages(docs, items, **options)
-    exact = F.col("kind") == "phrase"
-    end = F.when(exact, F.col("start") + F.col("length"))
-    before = Window.partitionBy("row").orderBy(F.col("start").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    fresh = F.greatest(F.lit(0), end - F.greatest(F.col("start"), F.coalesce(F.max(end).over(before), F.lit(0))))
-    return found.withColumn("fresh", fresh).groupBy("row", "key", "text_hash", "n_words").agg(
-        F.coalesce(F.sum(F.when(exact, F.col("fresh"))), F.lit(0)).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(exact, F.col("items")))))).alias("items"),
-        F.count(F.when(F.col("kind") == "near", 1)).alias("near"))
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    found = find_passages(docs, items, text, **options)
+    exact = F.array_sort(F.filter("passages", lambda p: p["exact"]))
+
+    def cover(so_far: Column, p: Column) -> Column:
+        end = p["start"] + p["length"]
+        return F.struct(
+            (so_far["n"] + F.greatest(F.lit(0), end - F.greatest(p["start"], so_far["end"]))).cast("long").alias("n"),
+            F.greatest(so_far["end"], end).alias("end"))
+
+    covered = F.aggregate(exact, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end")), cover)
+    hits = found.select(
+        "text_hash", covered["n"].alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.transform(exact, lambda p: p["items"])))).alias("items"),
+        F.size(F.filter("passages", lambda p: ~p["exact"])).cast("long").alias("near"))
+    counted = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
+                          F.size(words(F.col(text))).cast("long").alias("n_words"))
+    return counted.join(small_side(hits, 600), "text_hash", "left").select(
+        "key", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+        F.coalesce("near", F.lit(0).cast("long")).alias("near"))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """Documents that hold no exact benchmark window, with all their columns."""
-    hit = contamination_report(docs, items, text=text, key=key).where("n_hit > 0").select(
-        F.col("key").alias("__key"), F.col("text_hash").alias("__hash")).distinct()
-    same = F.col(key).eqNullSafe(F.col("__key")) & (F.xxhash64(F.col(text)) == F.col("__hash"))
-    return docs.join(hit, same, "left_anti")
+    hit = find_passages(docs, items, text).where(F.exists("passages", lambda p: p["exact"])).select(
+        F.col("text_hash").alias("__hash"))
+    return docs.join(small_side(hit, 16), F.xxhash64(F.col(text)) == F.col("__hash"), "left_anti")

@@ -70,6 +70,20 @@ def test_benchmark_passages(spark, docs, rows):
     assert decontamination.drop_contaminated(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_benchmark_too_large_to_broadcast(spark, docs, rows, monkeypatch):
+    long_text = next(t for _, t, *_ in rows if t and len(t) > 20000).split()
+    items = [(str(i), " ".join(long_text[i:i + 30])) for i in range(0, 9000, 45)] + [("short", rows[0][1].split()[0])]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    expected = sorted(map(str, decontamination.contamination_report(docs, bench).collect()))
+    monkeypatch.setattr(decontamination, "small_side", lambda df, *_: df.hint("merge"))
+    report = decontamination.contamination_report(docs, bench)
+    # Whole texts are joined once per document, never once per word.
+    assert "Generate" not in report._jdf.queryExecution().optimizedPlan().toString()
+    got = report.collect()
+    assert sorted(map(str, got)) == expected
+    assert max(r["n_hit"] for r in got) >= 200 * 30
+
+
 def test_near_copies_match_all_pairs(spark, docs, rows):
     got = simhash.near_duplicates(docs).collect()
     assert len(got) == len(rows)
