@@ -15,6 +15,7 @@ from orderlens.llm import (
     sharding,
     simhash,
     spot_signatures,
+    suffix_index,
     toxicity,
 )
 from orderlens.llm.support import fold, read_table
@@ -112,3 +113,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in one with a smaller id, and a hash of the rest."""
+    left = suffix_index.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
