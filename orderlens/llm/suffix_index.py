@@ -15,9 +15,8 @@ Passages that very many documents repeat are looked up in a table instead.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -28,11 +27,11 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 #: Bytes of a gram. Shorter ones are shared by chance more often; longer ones make more pieces.
-GRAM = 16
-#: Bytes of text whose grams are hashed at once.
-CHUNK_BYTES = 4 << 20
+GRAM = 20
+#: Bytes of text whose grams are hashed at once; more would not stay in the processor's cache.
+CHUNK_BYTES = 1 << 17
 #: Text bytes for each bin of keys and for each bin of pieces.
-KEY_BIN_BYTES, PIECE_BIN_BYTES = 96 << 20, 16 << 20
+KEY_BIN_BYTES, PIECE_BIN_BYTES = 96 << 20, 48 << 20
 #: Suffixes in a batch of a bin.
 BATCH = 1 << 18
 
@@ -48,16 +47,27 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes at each position, put together from hashes of 1, 2, 4 and more bytes."""
+    part, width, done, made = _mix(data.astype(np.uint64) + np.uint64(1)), 1, 0, None
+    n = len(data) - size + 1
+    while True:
+        if size & width:
+            own = part[done:done + n]
+            made = own if made is None else _mix(made * np.uint64(0x9E3779B97F4A7C15) + own)
+            done += width
+        if done == size:
+            return made
+        part, width = _mix(part[:-width] * np.uint64(0x9E3779B97F4A7C15) + part[width:]), width * 2
+
+
 def string_keys(data: np.ndarray, length: int, common: np.ndarray) -> np.ndarray:
     """Key of the string of ``length`` bytes at each position: its least hashed gram.
 
     Grams in ``common`` (sorted) come last in this order, with the highest bit
     set. A string has such a key only if it holds no other gram.
     """
-    h, size = _mix(data.astype(np.uint64) + np.uint64(1)), 1
-    while size < GRAM:
-        h, size = _mix(h[:-size] * np.uint64(0x9E3779B97F4A7C15) + h[size:]), size * 2
-    h >>= np.uint64(1)
+    h = string_hashes(data, GRAM) >> np.uint64(1)
     if len(common):
         maybe = np.zeros(1 << 20, bool)
         maybe[common >> np.uint64(43)] = True
@@ -80,8 +90,10 @@ class Pieces:
     key: np.ndarray
 
 
-def cut_pieces(texts: list[bytes], length: int, common: np.ndarray) -> Iterator[Pieces]:
-    """The pieces of ``texts``, chunk by chunk; long texts are spread over chunks."""
+def cut_pieces(texts: list[bytes], length: int, common: np.ndarray) -> Pieces:
+    """The pieces of all ``texts``. Long texts are hashed part by part."""
+    none = np.zeros(0, np.int64)
+    cut = [Pieces(none, none, none, none.astype(np.uint64))]
     chunk: list[tuple[int, int, bytes]] = []
     held = 0
     for number, text in enumerate(texts):
@@ -90,14 +102,15 @@ def cut_pieces(texts: list[bytes], length: int, common: np.ndarray) -> Iterator[
             chunk.append((number, start, part))
             held += len(part)
             if held >= CHUNK_BYTES:
-                yield _cut_chunk(chunk, length, common)
+                cut.append(_cut_chunk(chunk, length, common))
                 chunk, held = [], 0
     if chunk:
-        yield _cut_chunk(chunk, length, common)
+        cut.append(_cut_chunk(chunk, length, common))
+    return Pieces(*[np.concatenate([getattr(p, f.name) for p in cut]) for f in fields(Pieces)])
 
 
 def _cut_chunk(chunk: list[tuple[int, int, bytes]], length: int, common: np.ndarray) -> Pieces:
-    keys = string_keys(np.frombuffer(b"".join(part for _, _, part in chunk), np.uint8), length, common)
+    keys = string_keys(np.frombuffer(b"".join([part for _, _, part in chunk]), np.uint8), length, common)
     sizes = np.array([len(part) for _, _, part in chunk])
     part_of = np.repeat(np.arange(len(chunk)), sizes)
     whole = part_of[:len(keys)] == part_of[length - 1:]
@@ -112,9 +125,23 @@ def _cut_chunk(chunk: list[tuple[int, int, bytes]], length: int, common: np.ndar
     return Pieces(numbers[part], first - begin[part] + starts[part], strings, keys[first])
 
 
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """First position and end of each run of equal rows."""
+    change = values[1:] != values[:-1]
+    cuts = (np.flatnonzero(change if change.ndim == 1 else change.any(axis=1)) + 1).tolist()
+    return list(zip([0, *cuts], [*cuts, len(values)])) if len(values) else []
+
+
+def _expand(lo: np.ndarray, hi: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from ``lo`` up to ``hi``, range by range, each with the number of its range."""
+    sizes = hi - lo
+    which = np.repeat(np.arange(len(lo)), sizes)
+    return np.arange(len(which)) + (lo - np.cumsum(sizes) + sizes)[which], which
+
+
 def _pack(*columns: np.ndarray) -> bytes:
     """Integers of equal length, as compressed differences."""
-    return zstandard.compress(b"".join(np.diff(c.astype(np.int64), prepend=0).tobytes() for c in columns), 1)
+    return zstandard.compress(b"".join([np.diff(c.astype(np.int64), prepend=0).tobytes() for c in columns]), 1)
 
 
 def _unpack(packed: bytes, columns: int) -> np.ndarray:
@@ -153,36 +180,51 @@ class SuffixLevels:
             self.levels.append(merged)
 
 
-def repeated_strings(pieces: list[bytes], docs: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each piece, which of its strings a document with a smaller id has; ``docs`` ascends."""
-    index = SuffixLevels()
-    out: list[np.ndarray] = []
-    counts = np.array([len(p) - length + 1 for p in pieces])
+def _shared_strings(data: bytes, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position and piece of the strings whose hash several documents have, in order of the pieces."""
+    ends, begins = np.cumsum(sizes), np.cumsum(sizes) - sizes
+    at, piece = _expand(begins, ends - length + 1)
+    hashes, lo = [], 0
+    while lo < len(sizes):
+        hi = max(int(np.searchsorted(ends, begins[lo] + CHUNK_BYTES)), lo + 1)
+        h = string_hashes(np.frombuffer(data, np.uint8, ends[hi - 1] - begins[lo], begins[lo]), length)
+        hashes.append(h[_expand(begins[lo:hi] - begins[lo], ends[lo:hi] - begins[lo] - length + 1)[0]])
+        lo = hi
+    h = np.concatenate(hashes)
+    order = np.argsort(h)
+    h, owner = h[order], docs[piece[order]]
+    first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+    kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(h))))])
+    return at[kept], piece[kept]
+
+
+def repeated_strings(pieces: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and place in it of each string that a document with a smaller id has; ``docs`` ascends.
+
+    Strings that only one document has are left out before the rest is sorted.
+    """
+    data = b"".join(pieces)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    at, piece = _shared_strings(data, sizes, docs, length)
+    suffixes = np.lib.stride_tricks.sliding_window_view(np.frombuffer(data, np.uint8), length)
+    index, owner = SuffixLevels(), docs[piece]
+    found = [np.zeros(0, np.int64)]
     lo = 0
-    while lo < len(pieces):
+    while lo < len(at):
         # A batch ends with a document, so all that is indexed before it has a smaller id.
-        hi = lo + max(int(np.searchsorted(np.cumsum(counts[lo:]), BATCH)), 1)
-        hi = int(np.searchsorted(docs, docs[min(hi, len(docs)) - 1], side="right"))
-        suffixes = np.concatenate([np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(
-            np.frombuffer(p, np.uint8), length)) for p in pieces[lo:hi]]).view(f"S{length}").ravel()
-        owner = np.repeat(docs[lo:hi], counts[lo:hi])
-        order = np.argsort(suffixes, kind="stable")
-        ordered = suffixes[order]
+        hi = int(np.searchsorted(owner, owner[min(lo + BATCH, len(at)) - 1], side="right"))
+        batch = suffixes[at[lo:hi]].view(f"S{length}").ravel()
+        order = np.argsort(batch, kind="stable")
+        ordered, own = batch[order], owner[lo:hi][order]
         new = np.append(True, ordered[1:] != ordered[:-1])
         group = np.cumsum(new) - 1
         known = index.holds(ordered[new])
-        repeated = np.empty(len(order), bool)
-        repeated[order] = known[group] | (owner[order] > owner[order][new][group])
+        found.append(lo + order[known[group] | (own > own[new][group])])
         index.add(ordered[new][~known])
-        out += np.split(repeated, np.cumsum(counts[lo:hi])[:-1])
         lo = hi
-    return out
-
-
-def _spans(covered: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of true values as first and last byte of the strings that start there."""
-    edge = np.diff(np.concatenate([[0], covered.astype(np.int8), [0]]))
-    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) + length - 1
+    kept = np.sort(np.concatenate(found))
+    return piece[kept], at[kept] - (np.cumsum(sizes) - sizes)[piece[kept]]
 
 
 def common_grams(docs: DataFrame, n_docs: int, length: int) -> tuple[np.ndarray, dict[bytes, int]]:
@@ -192,35 +234,54 @@ def common_grams(docs: DataFrame, n_docs: int, length: int) -> tuple[np.ndarray,
     together, the rarer half of the grams is treated like all others.
     """
     none = np.zeros(0, np.uint64)
-    share = SAMPLE_DOCS / max(n_docs, 1)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("gram")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    share = min(SAMPLE_DOCS / max(n_docs, 1), 1)
+    drawn = docs.where(F.pmod(F.xxhash64("doc", F.lit("gram")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for p in cut_pieces(_texts(batch), length, none):
-                pairs = np.unique(np.column_stack([p.text.astype(np.uint64), p.key]), axis=0)
-                yield pd.DataFrame({"key": pairs[:, 1].astype(np.int64)})
+    def shared(seeds: np.ndarray | None) -> np.ndarray:
+        """The most shared keys, or the most shared grams of the pieces under the keys ``seeds``."""
+        def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                texts = _texts(batch)
+                p = cut_pieces(texts, length, none)
+                text, key = p.text, p.key
+                if seeds is not None:
+                    inside = np.flatnonzero(np.isin(p.key, seeds))
+                    grams = [string_hashes(np.frombuffer(texts[p.text[i]], np.uint8, p.strings[i] + length - 1, p.start[i]), GRAM)
+                             for i in inside]
+                    text = np.repeat(p.text[inside], [len(g) for g in grams])
+                    key = np.concatenate([none.astype(np.uint64), *grams]) >> np.uint64(1)
+                order = np.lexsort((key, text))
+                pairs = np.column_stack([text[order], key[order].astype(np.int64)])
+                yield pd.DataFrame({"key": [pairs[a, 1] for a, _ in _runs(pairs)]}, dtype=np.int64)
+
+        found = drawn.mapInPandas(keys, "key long").groupBy("key").count().where(F.col("count") >= least)
+        return np.array([r["key"] for r in found.orderBy(F.desc("count"), "key").limit(COMMON_GRAMS).collect()], np.uint64)
 
     least = max(COMMON_SHARE * min(n_docs, SAMPLE_DOCS), 20)
-    shared = drawn.mapInPandas(keys, "key long").groupBy("key").count().where(F.col("count") >= least)
-    grams = np.array([r["key"] for r in shared.orderBy(F.desc("count"), "key").limit(COMMON_GRAMS).collect()], np.uint64)
+    grams = shared(None)
+    grams = shared(grams) if len(grams) else grams
     while len(grams):
         common = np.sort(grams)
 
         def strings(batches: Iterator[pd.DataFrame], common: np.ndarray = common) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                texts, ids, first = _texts(batch), batch["doc_id"].to_numpy(), {}
-                for p in cut_pieces(texts, length, common):
-                    for i in np.flatnonzero(p.key >= _COMMON):
-                        for at in range(p.start[i], p.start[i] + p.strings[i]):
-                            s = texts[p.text[i]][at:at + length]
-                            first[s] = min(first.get(s, ids[p.text[i]]), ids[p.text[i]])
-                yield pd.DataFrame({"string": list(first), "doc_id": list(first.values())}, dtype=object)
-
-        found = docs.mapInPandas(strings, "string binary, doc_id long").groupBy("string").agg(F.min("doc_id").alias("doc_id"))
+                texts, ids, first = _texts(batch), batch["doc"].to_numpy(), {}
+                p = cut_pieces(texts, length, common)
+                seen: dict[bytes, int] = {}
+                for i in np.flatnonzero(p.key >= _COMMON):
+                    piece, own = texts[p.text[i]][p.start[i]:p.start[i] + p.strings[i] + length - 1], ids[p.text[i]]
+                    if seen.get(piece, own + 1) > own:
+                        seen[piece] = own
+                for piece, own in seen.items():
+                    for at in range(len(piece) - length + 1):
+                        s = piece[at:at + length]
+                        first[s] = min(first.get(s, own), own)
+                yield pd.DataFrame({"string": list(first), "doc": list(first.values())}, dtype=object)
+
+        found = docs.mapInPandas(strings, "string binary, doc long").groupBy("string").agg(F.min("doc").alias("doc"))
         rows = found.limit(COMMON_STRINGS + 1).collect()
         if len(rows) <= COMMON_STRINGS:
-            return common, {bytes(r["string"]): r["doc_id"] for r in rows}
+            return common, {bytes(r["string"]): r["doc"] for r in rows}
         grams = grams[:len(grams) // 2]
     return none, {}
 
@@ -236,8 +297,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are not compared, and rows without an id stay whole.
     """
     spark = docs.sparkSession
-    named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    known = named.where("doc_id is not null")
+    named = docs.select(F.col("doc_id").cast("long").alias("doc"), F.coalesce("text", F.lit("")).alias("text"))
+    known = named.where("doc is not null")
     n_docs, n_bytes = known.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_bins, piece_bins = (max(tasks, -(-n_bytes // size)) for size in (KEY_BIN_BYTES, PIECE_BIN_BYTES))
@@ -245,15 +306,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for p in cut_pieces(_texts(batch), length, common):
-                own = p.key < _COMMON
-                bins, short = (p.key[own] >> np.uint64(32)) % np.uint64(key_bins), p.key[own].astype(np.uint32)
-                order = np.lexsort((p.text[own], bins))
-                bins, short, doc = bins[order], short[order], ids[p.text[own][order]]
-                cuts = np.flatnonzero(np.append(True, bins[1:] != bins[:-1])) if len(bins) else []
-                yield pd.DataFrame([(int(bins[a]), _pack(doc[a:b]), short[a:b].tobytes())
-                                    for a, b in zip(cuts, np.append(cuts[1:], len(bins)))], columns=["bin", "docs", "keys"])
+            p = cut_pieces(_texts(batch), length, common)
+            own = p.key < _COMMON
+            key, doc = p.key[own], batch["doc"].to_numpy()[p.text[own]]
+            bins = (key >> np.uint64(32)) % np.uint64(key_bins)
+            order = np.argsort(bins, kind="stable")
+            bins, short, doc = bins[order], key[order].astype(np.uint32), doc[order]
+            yield pd.DataFrame([(int(bins[a]), _pack(doc[a:b]), short[a:b].tobytes()) for a, b in _runs(bins)],
+                               columns=["bin", "docs", "keys"])
 
     def shared(pdf: pd.DataFrame) -> pd.DataFrame:
         doc = np.concatenate([_unpack(d, 1)[0] for d in pdf["docs"]])
@@ -266,87 +326,89 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         doc, key = doc[several], key[several]
         order = np.argsort(doc, kind="stable")
         doc, key = doc[order], key[order]
-        cuts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-        return pd.DataFrame({"doc_id": doc[cuts], "keys": pd.Series(
-            [key[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(doc)))], dtype=object)})
+        return pd.DataFrame([(doc[a], key[a:b].tobytes()) for a, b in _runs(doc)], columns=["doc", "keys"])
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = _texts(batch), batch["doc_id"].to_numpy()
+            texts, ids = _texts(batch), batch["doc"].to_numpy()
             hashes = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64).astype(np.int64)
             asked = [np.frombuffer(b"".join(k), np.uint32) for k in batch["keys"]]
-            asked_of = np.repeat(np.arange(len(texts), dtype=np.uint64) << np.uint64(32), [len(k) for k in asked])
-            asked = np.concatenate(asked).astype(np.uint64) | asked_of if asked else asked_of
-            for p in cut_pieces(texts, length, common):
-                kept = np.flatnonzero((p.key < _COMMON) & np.isin(
-                    p.key.astype(np.uint32) | p.text.astype(np.uint64) << np.uint64(32), asked))
-                bins = p.key[kept] // np.uint64(1 << 20) % np.uint64(piece_bins)
-                order = np.argsort(bins, kind="stable")
-                kept, bins = kept[order], bins[order]
-                cuts = np.flatnonzero(np.append(True, bins[1:] != bins[:-1])) if len(bins) else []
-                rows = []
-                for a, b in zip(cuts, np.append(cuts[1:], len(bins))):
-                    k = kept[a:b]
-                    body = b"".join(texts[t][s:s + n] for t, s, n in zip(p.text[k], p.start[k], p.strings[k] + length - 1))
-                    rows.append((int(bins[a]), _pack(ids[p.text[k]], hashes[p.text[k]], p.start[k], p.strings[k]),
-                                 zstandard.compress(body, 3)))
-                yield pd.DataFrame(rows, columns=["bin", "places", "body"])
+            numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in asked])
+            asked = np.sort(np.concatenate([np.zeros(0, np.uint32), *asked]) | numbers << np.uint64(32))
+            p = cut_pieces(texts, length, common)
+            own = p.key.astype(np.uint32) | p.text.astype(np.uint64) << np.uint64(32)
+            at = np.minimum(np.searchsorted(asked, own), max(len(asked) - 1, 0))
+            kept = np.flatnonzero((p.key < _COMMON) & (asked[at] == own)) if len(asked) else np.zeros(0, np.int64)
+            bins = p.key[kept] // np.uint64(1 << 20) % np.uint64(piece_bins)
+            order = np.argsort(bins, kind="stable")
+            kept, bins, rows = kept[order], bins[order], []
+            for a, b in _runs(bins):
+                text, start, strings = p.text[kept[a:b]], p.start[kept[a:b]], p.strings[kept[a:b]]
+                ends = (start + strings + length - 1).tolist()
+                body = b"".join([texts[t][i:j] for t, i, j in zip(text.tolist(), start.tolist(), ends)])
+                rows.append((int(bins[a]), _pack(ids[text], hashes[text], start, strings), zstandard.compress(body, 3)))
+            yield pd.DataFrame(rows, columns=["bin", "places", "body"])
 
     def spans(pdf: pd.DataFrame) -> pd.DataFrame:
-        places = np.concatenate([_unpack(p, 4) for p in pdf["places"]], axis=1)
-        body = b"".join(zstandard.decompress(b) for b in pdf["body"])
-        sizes = places[3] + length - 1
-        begin = np.cumsum(sizes) - sizes
-        order = np.argsort(places[0], kind="stable")
-        doc, text_hash, start, strings = places[:, order]
-        parts = [body[a:a + n] for a, n in zip(begin[order], sizes[order])]
+        doc, text_hash, start, sizes = np.concatenate([_unpack(p, 4) for p in pdf["places"]], axis=1)
+        sizes = sizes + length - 1
+        order = np.argsort(doc, kind="stable")
+        begin = (np.cumsum(sizes) - sizes)[order]
+        doc, text_hash, start, sizes = doc[order], text_hash[order], start[order], sizes[order]
+        body = b"".join([zstandard.decompress(b) for b in pdf["body"]])
         # Equal pieces are compared once, for the first document that has them.
         number: dict[bytes, int] = {}
-        alike = np.array([number.setdefault(p, len(number)) for p in parts])
-        first = np.unique(alike, return_index=True)[1]
-        repeated = repeated_strings(list(number), doc[first], length)
-        found = []
-        for i in range(len(parts)):
-            own = repeated[alike[i]]
-            a, b = ([0], [len(parts[i])]) if doc[i] > doc[first[alike[i]]] else _spans(own, length)
-            found += [(doc[i], text_hash[i], start[i] + x, start[i] + y) for x, y in zip(a, b)]
-        found = np.array(found, np.int64).reshape(-1, 4)
+        alike = np.array([number.setdefault(body[a:b], len(number)) for a, b in zip(begin.tolist(), (begin + sizes).tolist())])
+        del body
+        first_doc = doc[np.unique(alike, return_index=True)[1]]
+        piece, at = repeated_strings(list(number), first_doc, length)
+        new = np.append(True, (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1))[:len(piece)]
+        piece, low, high = piece[new], at[new], at[np.append(new[1:], True)[:len(at)]] + length
+        # Later documents have the whole piece again. The first one keeps what no earlier document has.
+        again, own = np.flatnonzero(doc > first_doc[alike]), np.flatnonzero(doc == first_doc[alike])
+        own = own[np.argsort(alike[own], kind="stable")]
+        row, which = _expand(np.searchsorted(alike[own], piece), np.searchsorted(alike[own], piece, side="right"))
+        row = np.append(again, own[row])
+        low, high = np.append(0 * again, low[which]), np.append(sizes[again], high[which])
+        found = np.column_stack([doc[row], text_hash[row], start[row] + low, start[row] + high])
         found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
-        new = (found[1:, :2] != found[:-1, :2]).any(axis=1)
-        cuts = np.append(0, np.flatnonzero(new) + 1) if len(found) else np.zeros(0, np.int64)
-        return pd.DataFrame({"doc_id": found[cuts, 0], "text_hash": found[cuts, 1], "spans": pd.Series(
-            [_pack(found[a:b, 2], found[a:b, 3]) for a, b in zip(cuts, np.append(cuts[1:], len(found)))], dtype=object)})
+        return pd.DataFrame([(found[a, 0], found[a, 1], _pack(found[a:b, 2], found[a:b, 3])) for a, b in _runs(found[:, :2])],
+                            columns=["doc", "text_hash", "spans"])
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = _texts(batch), batch["doc_id"].to_numpy(dtype=object)
+            texts, ids = _texts(batch), batch["doc"].to_numpy(dtype=object)
             edges = [np.zeros(len(t) + 1, np.int32) for t in texts]
             for edge, text, found in zip(edges, texts, batch["found"]):
-                own = np.uint64(xxhash.xxh64_intdigest(text)).astype(np.int64) if found is not None and len(found) else 0
                 for f in found if found is not None else ():
-                    if f["text_hash"] == own:
-                        a, b = _unpack(f["spans"], 2)
-                        np.add.at(edge, a, 1)
-                        np.add.at(edge, b, -1)
-            for p in cut_pieces(texts, length, common) if first_docs else ():
-                for i in np.flatnonzero(p.key >= _COMMON):
-                    t = p.text[i]
-                    for at in range(p.start[i], p.start[i] + p.strings[i]) if not pd.isna(ids[t]) else ():
-                        if first_docs[texts[t][at:at + length]] < ids[t]:
-                            edges[t][at] += 1
-                            edges[t][at + length] -= 1
+                    if f["text_hash"] == np.uint64(xxhash.xxh64_intdigest(text)).astype(np.int64):
+                        low, high = _unpack(f["spans"], 2)
+                        np.add.at(edge, low, 1)
+                        np.add.at(edge, high, -1)
+            if first_docs:
+                p = cut_pieces(texts, length, common)
+                firsts: dict[bytes, np.ndarray] = {}
+                for i in np.flatnonzero((p.key >= _COMMON) & ~pd.isna(ids)[p.text]):
+                    lo, hi = p.start[i], p.start[i] + p.strings[i]
+                    piece = texts[p.text[i]][lo:hi + length - 1]
+                    if piece not in firsts:
+                        firsts[piece] = np.array([first_docs[piece[at:at + length]] for at in range(hi - lo)])
+                    again = firsts[piece] < ids[p.text[i]]
+                    edges[p.text[i]][lo:hi] += again
+                    edges[p.text[i]][lo + length:hi + length] -= again
             rows = []
-            for doc_id, text, edge in zip(ids, texts, edges):
+            for doc, text, edge in zip(ids, texts, edges):
                 gone = np.cumsum(edge[:-1]) > 0
                 runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
-                rows.append((doc_id, len(text), len(text) - len(kept), runs, kept))
+                rows.append((doc, len(text), len(text) - len(kept), runs, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     asked = known.mapInPandas(keys, "bin int, docs binary, keys binary").groupBy("bin").applyInPandas(
-        shared, "doc_id long, keys binary").groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    cut = known.join(asked, "doc_id").mapInPandas(pieces, "bin int, places binary, body binary")
-    found = cut.groupBy("bin").applyInPandas(spans, "doc_id long, text_hash long, spans binary").groupBy("doc_id").agg(
+        shared, "doc long, keys binary").groupBy("doc").agg(F.collect_list("keys").alias("keys"))
+    # Both joins read one shuffle of the texts.
+    cut = known.join(asked, "doc").mapInPandas(pieces, "bin int, places binary, body binary")
+    found = cut.groupBy("bin").applyInPandas(spans, "doc long, text_hash long, spans binary").groupBy("doc").agg(
         F.collect_list(F.struct("text_hash", "spans")).alias("found"))
-    judged = known.join(found, "doc_id", "left").unionByName(named.where("doc_id is null"), allowMissingColumns=True)
+    judged = known.join(found, "doc", "left").unionByName(named.where("doc is null"), allowMissingColumns=True)
     return judged.mapInPandas(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
