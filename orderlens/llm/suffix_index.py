@@ -42,23 +42,31 @@ SAMPLE_DOCS, COMMON_SHARE, COMMON_GRAMS, COMMON_STRINGS = 20_000, 0.002, 1 << 16
 _COMMON = np.uint64(1 << 63)
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return h ^ (h >> np.uint64(32))
+#: A number for each byte value; those of neighbours have few bits in common.
+_BYTES = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64)
+
+
+def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of two neighbouring strings from their hashes."""
+    h = left * np.uint64(0x9E3779B97F4A7C15)
+    h += right
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    return h
 
 
 def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes at each position, put together from hashes of 1, 2, 4 and more bytes."""
-    part, width, done, made = _mix(data.astype(np.uint64) + np.uint64(1)), 1, 0, None
+    part, width, done, made = _BYTES[data], 1, 0, None
     n = len(data) - size + 1
     while True:
         if size & width:
             own = part[done:done + n]
-            made = own if made is None else _mix(made * np.uint64(0x9E3779B97F4A7C15) + own)
+            made = own if made is None else _join(made, own)
             done += width
         if done == size:
-            return made
-        part, width = _mix(part[:-width] * np.uint64(0x9E3779B97F4A7C15) + part[width:]), width * 2
+            return made ^ (made >> np.uint64(32))
+        part, width = _join(part[:-width], part[width:]), width * 2
 
 
 def string_keys(data: np.ndarray, length: int, common: np.ndarray) -> np.ndarray:
@@ -72,7 +80,8 @@ def string_keys(data: np.ndarray, length: int, common: np.ndarray) -> np.ndarray
         maybe = np.zeros(1 << 20, bool)
         maybe[common >> np.uint64(43)] = True
         at = np.flatnonzero(maybe[h >> np.uint64(43)])
-        h[at[np.isin(h[at], common)]] |= _COMMON
+        place = np.minimum(np.searchsorted(common, h[at]), len(common) - 1)
+        h[at[common[place] == h[at]]] |= _COMMON
     wide, size = length - GRAM + 1, 1
     n = len(h) - wide + 1
     while size * 2 <= wide:
@@ -331,7 +340,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = _texts(batch), batch["doc"].to_numpy()
-            hashes = np.array([xxhash.xxh64_intdigest(t) for t in texts], np.uint64).astype(np.int64)
+            hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).astype(np.int64)
             asked = [np.frombuffer(b"".join(k), np.uint32) for k in batch["keys"]]
             numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in asked])
             asked = np.sort(np.concatenate([np.zeros(0, np.uint32), *asked]) | numbers << np.uint64(32))
@@ -370,21 +379,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         row, which = _expand(np.searchsorted(alike[own], piece), np.searchsorted(alike[own], piece, side="right"))
         row = np.append(again, own[row])
         low, high = np.append(0 * again, low[which]), np.append(sizes[again], high[which])
-        found = np.column_stack([doc[row], text_hash[row], start[row] + low, start[row] + high])
-        found = found[np.lexsort((found[:, 2], found[:, 1], found[:, 0]))]
-        return pd.DataFrame([(found[a, 0], found[a, 1], _pack(found[a:b, 2], found[a:b, 3])) for a, b in _runs(found[:, :2])],
-                            columns=["doc", "text_hash", "spans"])
+        return pd.DataFrame({"doc": doc[row], "text_hash": text_hash[row],
+                             "span": (start[row] + low) << 32 | (start[row] + high)})
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = _texts(batch), batch["doc"].to_numpy(dtype=object)
-            edges = [np.zeros(len(t) + 1, np.int32) for t in texts]
-            for edge, text, found in zip(edges, texts, batch["found"]):
-                for f in found if found is not None else ():
-                    if f["text_hash"] == np.uint64(xxhash.xxh64_intdigest(text)).astype(np.int64):
-                        low, high = _unpack(f["spans"], 2)
-                        np.add.at(edge, low, 1)
-                        np.add.at(edge, high, -1)
+            edges: dict[int, np.ndarray] = {}
+            for i, found in enumerate(batch["spans"]):
+                if found is not None and len(found):
+                    edges[i] = np.zeros(len(texts[i]) + 1, np.int32)
+                    np.add.at(edges[i], found >> 32, 1)
+                    np.add.at(edges[i], found & 0xFFFFFFFF, -1)
             if first_docs:
                 p = cut_pieces(texts, length, common)
                 firsts: dict[bytes, np.ndarray] = {}
@@ -394,13 +400,16 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     if piece not in firsts:
                         firsts[piece] = np.array([first_docs[piece[at:at + length]] for at in range(hi - lo)])
                     again = firsts[piece] < ids[p.text[i]]
-                    edges[p.text[i]][lo:hi] += again
-                    edges[p.text[i]][lo + length:hi + length] -= again
+                    edge = edges.setdefault(p.text[i], np.zeros(len(texts[p.text[i]]) + 1, np.int32))
+                    edge[lo:hi] += again
+                    edge[lo + length:hi + length] -= again
             rows = []
-            for doc, text, edge in zip(ids, texts, edges):
-                gone = np.cumsum(edge[:-1]) > 0
-                runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
+            for i, (doc, text) in enumerate(zip(ids, texts)):
+                kept, runs = text, 0
+                if i in edges:
+                    gone = np.cumsum(edges[i][:-1]) > 0
+                    runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
+                    kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 rows.append((doc, len(text), len(text) - len(kept), runs, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
@@ -408,7 +417,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         shared, "doc long, keys binary").groupBy("doc").agg(F.collect_list("keys").alias("keys"))
     # Both joins read one shuffle of the texts.
     cut = known.join(asked, "doc").mapInPandas(pieces, "bin int, places binary, body binary")
-    found = cut.groupBy("bin").applyInPandas(spans, "doc long, text_hash long, spans binary").groupBy("doc").agg(
-        F.collect_list(F.struct("text_hash", "spans")).alias("found"))
-    judged = known.join(found, "doc", "left").unionByName(named.where("doc is null"), allowMissingColumns=True)
+    found = cut.groupBy("bin").applyInPandas(spans, "doc long, text_hash long, span long").repartition("doc").groupBy(
+        F.col("doc").alias("of"), "text_hash").agg(F.collect_list("span").alias("spans"))
+    # Rows may share an id. The hash is no key of the join, which would need another shuffle.
+    same_text = F.xxhash64("text").bitwiseXOR(F.col("text_hash")) == 0
+    judged = known.join(found, (F.col("doc") == F.col("of")) & same_text, "left").select("doc", "text", "spans")
+    judged = judged.unionByName(named.where("doc is null"), allowMissingColumns=True)
     return judged.mapInPandas(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
