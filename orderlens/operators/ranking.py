@@ -166,7 +166,7 @@ def global_rank(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[s
     return running_total(df, order_by, partition_by, weight=None, out=out, **kwargs)
 
 
-def quantile_score(value: Column | str, edges: Sequence[float], reverse: bool = False) -> Column:
+def quantile_score(value: Column | str, edges: Sequence[float | Column], reverse: bool = False) -> Column:
     """Score 1..len(edges)+1: one plus the number of edges strictly below the value.
 
     Edges are right-closed, so equal values always share a score. With
@@ -175,18 +175,18 @@ def quantile_score(value: Column | str, edges: Sequence[float], reverse: bool =
     v = F.col(value) if isinstance(value, str) else value
     b = F.lit(1)
     for e in edges:
-        b = b + F.when(v.cast("double") > F.lit(float(e)), 1).otherwise(0)
+        b = b + F.when(v.cast("double") > (e if isinstance(e, Column) else F.lit(float(e))), 1).otherwise(0)
     return (F.lit(len(edges) + 2) - b) if reverse else b
 
 
-def rank_quantile_score(rank: Column | str, n: int, q: int = 5) -> Column:
+def rank_quantile_score(rank: Column | str, n: int | Column, q: int = 5) -> Column:
     """Quantile bin of a 1-based rank among ``n``: ``max(1, ceil(q (rank - 1) / (n - 1)))``."""
     r = F.col(rank) if isinstance(rank, str) else rank
-    if n <= 1:
+    if not isinstance(n, Column) and n <= 1:
         return F.lit(1)
     # Integer form of ceil(q (r - 1) / (n - 1)) avoids floating-point ties.
     num = F.lit(q) * (r - 1)
-    den = F.lit(n - 1)
+    den = F.greatest(n - 1, F.lit(1)) if isinstance(n, Column) else F.lit(n - 1)
     ceil_div = F.floor((num + den - 1) / den).cast("int")
     return F.greatest(F.lit(1), ceil_div)
 

@@ -265,3 +265,40 @@ def monthly_revenue(orders_features: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY).alias("revenue"))
             .orderBy("month"))
+
+
+# Several reports in one pass ---------------------------------------------------
+
+def _exploded(df: DataFrame, items: Mapping[str, F.Column]) -> DataFrame:
+    """One row per report that a row counts in; rows without an item are left out of that report."""
+    entries = F.array(*[F.struct(F.lit(name).alias("report"), item.cast("string").alias("item")) for name, item in items.items()])
+    return df.withColumn("_entry", F.explode(entries)).where("_entry.item is not null").withColumns(
+        {"report": F.col("_entry.report"), "item": F.col("_entry.item")})
+
+
+def churn_reports(chosen: DataFrame, customers: DataFrame, bins: int = 10) -> DataFrame:
+    """Persons, revenue, churned and flagged persons overall and by segment, home state and recency band.
+
+    The recency bands are those of ``churn_by_recency`` over ``chosen``.
+    """
+    ends = chosen.agg(F.min("Recency").cast("double").alias("_lo"), F.max("Recency").cast("double").alias("_hi"))
+    wide = chosen.join(customer_home_state(customers), "customer_unique_id", "left").crossJoin(ends)
+    per = _exploded(wide, {
+        "all": F.lit("all"), "segment": F.col("Customer_Segment"), "state": F.col("customer_state"),
+        "recency": equal_width_bin_right("Recency", F.col("_lo"), F.col("_hi"), bins).cast("int")}).groupBy("report", "item").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("Monetary").cast(MONEY).alias("revenue"),
+        F.count_if(F.col("Churn") == 1).alias("churned"), F.count_if(F.col("Predicted_Churn") == 1).alias("high_risk"))
+    rate = percent(F.col("high_risk"), F.col("customers"))
+    return per.withColumn("risk_rate", F.when(F.col("report") == "recency", rate).otherwise(
+        percent(F.col("high_risk"), F.col("customers"), 1)))
+
+
+def retention_reports(cohort: DataFrame, label: str = "repeat_within_90", score: str = "Repeat_Probability",
+                      last_edge: float = 200) -> DataFrame:
+    """Actual repeat rate beside the mean predicted one, overall and by trait of the first order."""
+    return _exploded(cohort, {
+        "all": F.lit("all"), "category": F.col("category"), "review": round_half_even("review_score", 0).cast("int"),
+        "delivery": fixed_bins("delivery_days", (*DELIVERY_EDGES[:-1], last_edge), DELIVERY_LABELS),
+        "month": F.col("purchase_month")}).groupBy("report", "item").agg(
+        F.count(F.lit(1)).alias("persons"), (F.lit(100.0) * _mean(label)).alias("repeat_rate"),
+        (F.lit(100.0) * F.avg(score)).alias("avg_probability"))

@@ -134,45 +134,21 @@ def first_order_features_90(orders: DataFrame, customers: DataFrame, items: Data
                             payments: DataFrame, reviews: DataFrame, products: DataFrame,
                             days: int = 90, top_categories: int = DEFAULTS.top_categories,
                             **bucket_kwargs) -> DataFrame:
-    """First-order features of the repeat cohort, gaps filled, categories collapsed.
+    """First-order features of the repeat cohort, gaps filled, categories collapsed."""
+    return fitted_first_order_features(orders, customers, items, payments, reviews, products, days,
+                                       top_categories, **bucket_kwargs)[0]
 
-    Child tables are cut to the cohort's first orders (a semi-join) before
-    they are reduced per order, then joined on the one key ``order_id``.
-    Reviews and deliveries are not cut off at the second order's date.
-    ``order_value`` and ``n_items`` stay null for an order without items.
-    """
+
+def fitted_first_order_features(orders: DataFrame, customers: DataFrame, items: DataFrame,
+                                payments: DataFrame, reviews: DataFrame, products: DataFrame,
+                                days: int = 90, top_categories: int = DEFAULTS.top_categories,
+                                **bucket_kwargs) -> tuple[DataFrame, dict]:
+    """The cohort's features and what was learnt from it to fill them: medians and kept categories."""
     label_col = f"repeat_within_{days}"
     # The cohort feeds six semi-joins; writing it once keeps the two order
     # aggregations that define it from running again for each of them.
     cohort = materialize(repeat_purchase_label(orders, customers, days, label_col))
-    ids = cohort.select(F.col("first_order_id").alias("order_id"))
-
-    def for_cohort(child: DataFrame) -> DataFrame:
-        return child.join(ids, on="order_id", how="left_semi")
-
-    first = fe.add_order_timings(for_cohort(orders.select(*fe.ORDER_COLUMNS)))
-    wide = (cohort
-            .join(first.withColumnRenamed("order_id", "first_order_id"), on="first_order_id", how="left")
-            .join(fe.order_value(for_cohort(items)).withColumnRenamed("order_id", "first_order_id"),
-                  on="first_order_id", how="left")
-            .join(fe.order_mean_review(for_cohort(reviews)).withColumnRenamed("order_id", "first_order_id"),
-                  on="first_order_id", how="left")
-            .join(fe.order_first_payment(for_cohort(payments)).withColumnRenamed("order_id", "first_order_id"),
-                  on="first_order_id", how="left")
-            .join(fe.order_item_stats(for_cohort(items)).withColumnRenamed("order_id", "first_order_id"),
-                  on="first_order_id", how="left")
-            .join(fe.order_modal_category(for_cohort(items), products)
-                  .withColumnRenamed("order_id", "first_order_id"), on="first_order_id", how="left"))
-    wide = materialize(wide.select(
-        "customer_unique_id", "first_order_id", "first_order_date", label_col,
-        F.col("delivery_days").cast("double").alias("delivery_days"),
-        F.col("late_delivery").cast("int").alias("late_delivery"),
-        F.col("delivery_difference_days").cast("double").alias("delivery_difference_days"),
-        "approval_time_hours", "order_value", "review_score", "payment_type",
-        "payment_installments", "avg_price", "avg_freight", "n_items", "category",
-        F.month("first_order_date").alias("purchase_month"),
-        weekday_monday0("first_order_date").alias("purchase_dayofweek"),
-    ))
+    wide = materialize(first_order_facts(cohort, orders, items, payments, reviews, products))
     # The medians and the top categories are independent passes over the
     # written table, so they run as concurrent jobs.
     from concurrent.futures import ThreadPoolExecutor
@@ -181,16 +157,62 @@ def first_order_features_90(orders: DataFrame, customers: DataFrame, items: Data
         medians_job = pool.submit(exact_quantiles, wide, MEDIAN_FILLED_90, [0.5], **bucket_kwargs)
         top_job = pool.submit(top_values, wide, "category", top_categories)
         medians, keep = medians_job.result(), top_job.result()
-    filled = wide.withColumns({
-        **{c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c][0]).cast("double"))
-           for c in MEDIAN_FILLED_90},
+    fills = {"medians": {c: m[0] for c, m in medians.items()}, "categories": keep}
+    cols = [label_col if c == "repeat_within_90" else c for c in FIRST_ORDER_90_COLUMNS]
+    return fill_first_order_facts(wide, fills).select(*cols), fills
+
+
+def fill_first_order_facts(facts: DataFrame, fills: dict) -> DataFrame:
+    """Fill gaps with the medians in ``fills``; categories outside it become ``other``."""
+    filled = facts.withColumns({
+        **{c: F.coalesce(F.col(c).cast("double"), F.lit(m).cast("double")) for c, m in fills["medians"].items()},
         "payment_installments": F.coalesce(F.col("payment_installments"), F.lit(1)).cast("int"),
         "payment_type": F.coalesce(F.col("payment_type"), F.lit("unknown")),
     })
-    kept = F.col("category").isin(keep) if keep else F.lit(False)
-    collapsed = filled.withColumn("category", F.when(kept, F.col("category")).otherwise(F.lit("other")))
-    cols = [label_col if c == "repeat_within_90" else c for c in FIRST_ORDER_90_COLUMNS]
-    return collapsed.select(*cols)
+    kept = F.col("category").isin(fills["categories"]) if fills["categories"] else F.lit(False)
+    return filled.withColumn("category", F.when(kept, F.col("category")).otherwise(F.lit("other")))
+
+
+def first_order_facts(first_orders: DataFrame, orders: DataFrame, items: DataFrame, payments: DataFrame,
+                      reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivery, payment, review, item and category facts of given first orders, with gaps.
+
+    Child tables are cut to these orders (a semi-join) before they are reduced
+    per order, then joined on the one key. Reviews and deliveries are not cut
+    off at the second order's date. ``order_value`` and ``n_items`` are null
+    for an order without items.
+    """
+    ids = first_orders.select(F.col("first_order_id").alias("order_id"))
+
+    def of_first(child: DataFrame) -> DataFrame:
+        return child.join(ids, on="order_id", how="left_semi")
+
+    wide = first_orders.withColumnRenamed("first_order_id", "order_id")
+    own_items = of_first(items)
+    for facts in (fe.add_order_timings(of_first(orders.select(*fe.ORDER_COLUMNS))), fe.order_value(own_items),
+                  fe.order_mean_review(of_first(reviews)), fe.order_first_payment(of_first(payments)),
+                  fe.order_item_stats(own_items), fe.order_modal_category(own_items, products)):
+        wide = wide.join(facts, on="order_id", how="left")
+    return wide.select(
+        "customer_unique_id", F.col("order_id").alias("first_order_id"),
+        *[c for c in first_orders.columns if c not in ("customer_unique_id", "first_order_id")],
+        F.col("delivery_days").cast("double").alias("delivery_days"),
+        F.col("late_delivery").cast("int").alias("late_delivery"),
+        F.col("delivery_difference_days").cast("double").alias("delivery_difference_days"),
+        "approval_time_hours", "order_value", "review_score", "payment_type",
+        "payment_installments", "avg_price", "avg_freight", "n_items", "category",
+        F.month("first_order_date").alias("purchase_month"),
+        weekday_monday0("first_order_date").alias("purchase_dayofweek"),
+    )
+
+
+def new_buyers(orders: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """Persons with one order, placed less than ``days`` whole days before the latest purchase."""
+    once = first_two_orders(orders, customers).where("second_order_date is null").crossJoin(fe.reference_date(orders))
+    elapsed = ntz_micros("reference_date") - ntz_micros("first_order_date")
+    return once.where(elapsed < F.lit(days * MICROS_PER_DAY)).select(
+        "customer_unique_id", "first_order_id", "first_order_date",
+        floored_days("first_order_date", "reference_date").alias("days_since_first_order"))
 
 
 def first_order_features_180(orders: DataFrame, customers: DataFrame, items: DataFrame,

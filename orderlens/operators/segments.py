@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULTS
 from orderlens.functions import churn_rule, rfm_code, segment_rule
+from orderlens.functions.dates import floored_days
+from orderlens.operators import features as fe
 from orderlens.operators.quantiles import exact_quantiles
 from orderlens.operators.ranking import global_rank, quantile_score, rank_quantile_score
 
@@ -80,3 +82,19 @@ def add_churn_label(rfm: DataFrame, days: int = DEFAULTS.churn_days,
                     max_orders: int = DEFAULTS.churn_max_orders) -> DataFrame:
     """Add ``Churn``: 1 when ``Recency > days`` and ``Frequency <= max_orders``."""
     return rfm.withColumn("Churn", churn_rule("Recency", "Frequency", days, max_orders))
+
+
+def churn_forecast_base(orders: DataFrame, customers: DataFrame, items: DataFrame, days: int = 90) -> DataFrame:
+    """Recency, frequency and spend at a past date, and whether the person stayed away afterwards.
+
+    The date lies ``days`` before the latest purchase. Later orders decide
+    ``Churn`` alone: 1 for persons without any.
+    """
+    cut = orders.agg((F.max("order_purchase_timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("t")).first()["t"]
+    at = F.lit(cut).cast("timestamp_ntz")
+    known = fe.customer_features(orders.where(F.col("order_purchase_timestamp") <= at), customers, items)
+    back = orders.where(F.col("order_purchase_timestamp") > at).join(fe.person_of_record(customers), "customer_id").select(
+        "customer_unique_id", F.lit(True).alias("back")).distinct()
+    return known.join(back, "customer_unique_id", "left").select(
+        "customer_unique_id", floored_days("last_purchase_date", at).alias("Recency"), F.col("total_orders").alias("Frequency"),
+        F.col("total_spent").alias("Monetary"), F.col("back").isNull().cast("int").alias("Churn"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -73,6 +73,20 @@ def raw_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return qa.dataset_summary(catalog)
 
 
+#: Spellings of a missing value in delivered CSV files.
+MISSING = ("", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "NULL", "null", "None", "<NA>", "#NA", "#N/A", "#N/A N/A",
+           "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN")
+
+
+def csv_catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the raw tables from folders of CSV files, write typed copies and profile every column."""
+    out_dir = _out(spark, out_dir, "csv_catalog_load")
+    arrived = load_catalog(spark, data_dir, fmt="csv", null_tokens=MISSING)
+    for name in arrived:
+        write_table(arrived[name], _path(out_dir, name))
+    return qa.value_profile({name: spark.read.parquet(_path(out_dir, name)) for name in arrived})
+
+
 def customer_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write order values, order facts and person features; return the person features.
 
@@ -109,7 +123,11 @@ def churn_model_train_select(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = _out(spark, out_dir, "churn_model_train_select")
     rfm = rfm if rfm is not None else rfm_segment_build(spark, data_dir, out_dir)
-    labelled = sg.add_churn_label(rfm, days, max_orders)
+    return _train_churn_models(spark, sg.add_churn_label(rfm, days, max_orders), out_dir)
+
+
+def _train_churn_models(spark: SparkSession, labelled: DataFrame, out_dir: str) -> DataFrame:
+    """Fit the candidates on the labelled persons, compare them on held-out ones and save the best."""
     split = _write_read(md.stratified_split(labelled, "Churn"), _path(out_dir, "churn_split"))
     train = split.where(F.col("split") == "train").cache()
     test = split.where(F.col("split") == "test")
@@ -224,9 +242,10 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = _out(spark, out_dir, "retention_90_train_score")
     c = _source(spark, data_dir, ["shop_orders", "customers", "order_items", "payments", "reviews",
                                   "products"])
-    f90 = _write_read(rt.first_order_features_90(c["shop_orders"], c["customers"], c["order_items"],
-                                                 c["payments"], c["reviews"], c["products"]),
-                      _path(out_dir, "retention_model_features"))
+    features, fills = rt.fitted_first_order_features(c["shop_orders"], c["customers"], c["order_items"], c["payments"],
+                                                     c["reviews"], c["products"])
+    f90 = _write_read(features, _path(out_dir, "retention_model_features"))
+    _write_json(spark, _path(out_dir, "models", "retention_fills.json"), fills)
     encoder = md.retention_encoder(f90)
     names = md.encoded_feature_names(encoder)
     encoded = md.encode_retention(f90, encoder).withColumn("label", F.col("repeat_within_90").cast("double"))
@@ -387,3 +406,99 @@ def retention_class_report(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = _out(spark, out_dir, "retention_class_report")
     retention_90_train_score(spark, data_dir, out_dir)
     return spark.read.parquet(_path(out_dir, "retention_class_report"))
+
+
+# Reports and scores from finished training runs -----------------------------------
+
+def _finished(spark: SparkSession, run_dir: str | None, table: str, name: str,
+              job: Callable[[SparkSession, str, str], DataFrame], data_dir: str) -> str:
+    """Folder of the run to report on: ``run_dir`` if given, else that of a run made now."""
+    if run_dir:
+        spark.read.parquet(_path(run_dir, table))  # a folder without the table is an error, not a reason to train
+        return run_dir
+    run_dir = scratch_path(spark, name)
+    job(spark, data_dir, run_dir)
+    return run_dir
+
+
+def scored_churn_reports(spark: SparkSession, data_dir: str, run_dir: str | None = None, out_dir: str | None = None,
+                         segments: Sequence[str] | None = DEFAULTS.segments, state: str = "All",
+                         min_spend: float = 0) -> DataFrame:
+    """Reports on the churn scores that a run of ``churn_risk_scoring`` left in ``run_dir``.
+
+    ``segments`` and ``state`` choose persons; their scores stay as they are.
+    Writes the selection's ``watchlist`` of persons who spent ``min_spend`` as
+    CSV, its ``watchlist_kpis`` and its ``kpi_summary``.
+    """
+    out_dir = _out(spark, out_dir, "scored_churn_reports")
+    run_dir = _finished(spark, run_dir, "rfm_customer_segments_scored", "churn_risk_scoring", churn_risk_scoring, data_dir)
+    customers = _source(spark, data_dir, ["customers"])["customers"]
+    scored = spark.read.parquet(_path(run_dir, "rfm_customer_segments_scored"))
+    chosen = _write_read(rp.segment_filter(scored, customers, segments, state), _path(out_dir, "selection"))
+    persons = scored.select((F.col("Monetary").cast("double") / F.col("Frequency")).alias("average_order_value"))
+    write_table(rp.kpi_summary(chosen, persons), _path(out_dir, "kpi_summary"))
+    write_table(rp.watchlist_kpis(chosen), _path(out_dir, "watchlist_kpis"))
+    export_csv(rp.watchlist(chosen, min_spend, k=None), _path(out_dir, "watchlist"),
+               [F.desc("Monetary"), F.desc("Churn_Probability"), F.asc("customer_unique_id")])
+    return rp.churn_reports(chosen, customers)
+
+
+def scored_retention_reports(spark: SparkSession, data_dir: str, run_dir: str | None = None, out_dir: str | None = None,
+                             k: int = 100) -> DataFrame:
+    """Reports on the repeat scores that a run of ``retention_90_train_score`` left in ``run_dir``.
+
+    Writes the ``k`` best prospects as an ordered CSV.
+    """
+    out_dir = _out(spark, out_dir, "scored_retention_reports")
+    run_dir = _finished(spark, run_dir, "retention_model_scored", "retention_90", retention_90_train_score, data_dir)
+    cohort = spark.read.parquet(_path(run_dir, "retention_model_scored"))
+    export_csv(rp.top_prospects(cohort, k), _path(out_dir, "prospects"), [F.desc("Repeat_Probability"), F.asc("customer_unique_id")])
+    return rp.retention_reports(cohort)
+
+
+def churn_holdout_report(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Class report and confusion matrix of the best churn model on held-out persons, in one table."""
+    run_dir = _finished(spark, run_dir, "churn_class_report", "churn_models", churn_model_train_select, data_dir)
+    matrix = spark.read.parquet(_path(run_dir, "churn_confusion_matrix")).groupBy(F.col("actual").cast("string").alias("row_label")).agg(
+        F.sum(F.when(F.col("predicted") == 0, F.col("count"))).alias("predicted_not_churned"),
+        F.sum(F.when(F.col("predicted") == 1, F.col("count"))).alias("predicted_churned"))
+    name = F.when(F.col("row_label") == "0", "Not Churned").when(F.col("row_label") == "1", "Churned").otherwise(F.col("row_label"))
+    return spark.read.parquet(_path(run_dir, "churn_class_report")).join(F.broadcast(matrix), "row_label", "left").withColumn(
+        "row_label", name)
+
+
+def retention_holdout_roc(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """ROC curve of the 90-day retention forest on held-out persons."""
+    run_dir = _finished(spark, run_dir, "retention_roc_curve", "retention_90", retention_90_train_score, data_dir)
+    return spark.read.parquet(_path(run_dir, "retention_roc_curve"))
+
+
+def new_buyer_scoring(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Repeat probability of recent one-order buyers, from the forest that a training run left in ``run_dir``.
+
+    Gaps are filled with the medians and categories of the training cohort, so
+    nobody's score depends on which other buyers are scored.
+    """
+    run_dir = _finished(spark, run_dir, "retention_model_scored", "retention_90", retention_90_train_score, data_dir)
+    c = _source(spark, data_dir, ["shop_orders", "customers", "order_items", "payments", "reviews", "products"])
+    buyers = rt.first_order_facts(rt.new_buyers(c["shop_orders"], c["customers"]), c["shop_orders"], c["order_items"],
+                                  c["payments"], c["reviews"], c["products"])
+    filled = rt.fill_first_order_facts(buyers, _read_json(spark, _path(run_dir, "models", "retention_fills.json")))
+    model = PipelineModel.load(_path(run_dir, "models", "retention_random_forest"))
+    return md.positive_probability(model.transform(filled), "Repeat_Probability").select(
+        "customer_unique_id", "first_order_id", "first_order_date", "days_since_first_order", "category", "order_value",
+        "review_score", "delivery_days", "Repeat_Probability").orderBy(F.desc("Repeat_Probability"), "customer_unique_id")
+
+
+def churn_forecast_train_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 90) -> DataFrame:
+    """Train a churn model on features at a past date and on who stayed away in the ``days`` after it; score everyone.
+
+    Unlike the rule label, this one is not made from the model's inputs.
+    Writes the held-out ``model_comparison`` and the best model.
+    """
+    out_dir = _out(spark, out_dir, "churn_forecast_train_score")
+    c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
+    base = _write_read(sg.churn_forecast_base(c["shop_orders"], c["customers"], c["order_items"], days), _path(out_dir, "features"))
+    _train_churn_models(spark, base, out_dir)
+    scored = md.score(base, best_churn_model(spark, out_dir)[1], "Churn_Probability").select(*base.columns, "Churn_Probability")
+    return _write_read(scored, _path(out_dir, "scored"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from orderlens.config import DEFAULTS
 from orderlens.functions import late_flag, month_bucket
 from orderlens.operators import features as fe
+from orderlens.operators import fulfilment as ff
+from orderlens.operators import journeys as jn
 from orderlens.operators import quality as qa
 from orderlens.operators import reports as rp
 from orderlens.operators import retention as rt
@@ -381,3 +383,43 @@ def approx_rfm_segments(spark: SparkSession, data_dir: str, rank_error: float =
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column count of every raw table found, without writing anything."""
     return qa.dataset_summary(load_catalog(spark, data_dir))
+
+
+# How persons come back ---------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning persons and revenue of each month's new customers, month by month."""
+    c = tables(spark, data_dir, "shop_orders", "customers", "order_items")
+    return jn.cohort_retention(c["shop_orders"], c["customers"], c["order_items"])
+
+
+def rfm_segment_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons by RFM segment at the start of each quarter and at the one before."""
+    c = tables(spark, data_dir, "shop_orders", "customers", "order_items")
+    return jn.rfm_segment_transitions(c["shop_orders"], c["customers"], c["order_items"])
+
+
+def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories that buyers return for, by the category of their first order."""
+    c = tables(spark, data_dir, "shop_orders", "customers", "order_items", "products")
+    return jn.category_cross_sell(c["shop_orders"], c["customers"], c["order_items"], c["products"])
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of buyers who have returned by each day after a first order, per category."""
+    c = tables(spark, data_dir, "shop_orders", "customers", "order_items", "products")
+    return jn.second_purchase_curve(c["shop_orders"], c["customers"], c["order_items"], c["products"])
+
+
+# Payments and sellers ------------------------------------------------------------
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid total against item total of every order."""
+    c = tables(spark, data_dir, "shop_orders", "order_items", "payments")
+    return ff.payment_reconciliation(c["shop_orders"], c["order_items"], c["payments"])
+
+
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cancellations, late dispatch and reviews per seller."""
+    c = tables(spark, data_dir, "shop_orders", "order_items", "reviews", "sellers")
+    return ff.seller_scorecard(c["shop_orders"], c["order_items"], c["reviews"], c["sellers"])

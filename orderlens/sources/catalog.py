@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,20 +48,35 @@ def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*out)
 
 
+def _read_csv(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    """All files under ``path`` as text columns: one scan for each column order among them."""
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("mode", "FAILFAST").option("enforceSchema", False))
+    files = reader.csv(path).inputFiles() or [path]
+    # Only the first line of each file is read here.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        schemas = list(pool.map(lambda f: spark.read.option("header", True).option("escape", '"').csv(f).schema, files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, schema in zip(files, schemas):
+        if schema.names:
+            alike.setdefault(tuple(schema.names), []).append(file)
+    scans = [reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])).csv(own)
+             for names, own in alike.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans) if scans else reader.csv(path)
+
+
 def read_table(spark: SparkSession, path: str, name: str | None = None, fmt: str = "parquet",
                null_tokens: Iterable[str] = ()) -> DataFrame:
     """Read one table and bind its declared schema when ``name`` has one.
 
-    CSV is read as text with a header and doubled quotes unescaped;
-    ``null_tokens`` lists extra spellings of a missing value such as ``NA``.
-    Quoted line breaks are allowed in reviews and unnamed tables, which are
-    then read file by file; other tables are split across tasks. If the files
-    of a folder do not share one column order, reading them fails.
+    CSV is read as text with doubled quotes unescaped. Each file has a header,
+    by which its columns are matched: files of one folder may order them
+    differently. ``null_tokens`` lists extra spellings of a missing value such
+    as ``NA``. Quoted line breaks are allowed in reviews and unnamed tables,
+    which are then read file by file; other tables are split across tasks.
     """
     if fmt == "csv":
-        reader = (spark.read.option("header", True).option("escape", '"')
-                  .option("multiLine", name not in SCHEMAS or name == "reviews").option("mode", "FAILFAST"))
-        df = reader.option("enforceSchema", False).schema(reader.csv(path).schema).csv(path)
+        df = _read_csv(spark, path, multi_line=name not in SCHEMAS or name == "reviews")
         tokens = list(null_tokens)
         if tokens:
             df = df.select(*[

@@ -6,9 +6,9 @@ again, so re-merging changes nothing). Only the persons a batch touches are
 recomputed: those of its orders, of orders its items belong to, and of its
 records. Every read of the stored history is first cut to their keys (a
 broadcast semi-join when the key set is small), so no step shuffles the whole
-history. Their fresh rows are appended to a person log under the batch id;
-the current table takes each person's row from the latest batch and derives
-recency against the latest purchase seen so far. A merge that stops midway
+history. Their fresh rows are appended to a person log under the batch id,
+with the number of the merge; the current table takes each person's row from
+the latest merge, whatever order the batches came in, and derives recency against the latest purchase seen so far. A merge that stops midway
 is simply run again.
 """
 
@@ -28,7 +28,7 @@ STORED = {
     "item_values": "order_id string, value decimal(29,2), rows long",
     "records": "customer_id string, customer_unique_id string",
     "person_log": f"customer_unique_id string, total_orders long, total_spent {MONEY}, "
-                  "last_purchase_date timestamp_ntz",
+                  "last_purchase_date timestamp_ntz, merge_no long",
     "merged": "merged_batch long",
 }
 PERSON_COLUMNS = ["customer_unique_id", "total_orders", "total_spent", "average_order_value",
@@ -101,16 +101,17 @@ class PersonFeatureStore:
             F.count(F.lit(1)).alias("total_orders"),
             F.coalesce(F.sum("order_value"), F.lit(0)).cast(MONEY).alias("total_spent"),
             F.max("order_purchase_timestamp").alias("last_purchase_date"))
-        write_batch(fresh, self._path("person_log"), batch_id)
+        merge_no = (self._read("person_log").agg(F.max("merge_no")).first()[0] or 0) + 1
+        write_batch(fresh.withColumn("merge_no", F.lit(merge_no).cast("long")), self._path("person_log"), batch_id)
         write_batch(self.spark.createDataFrame([(batch_id,)], "merged_batch long"),
                     self._path("merged"), batch_id)
 
     def current(self) -> DataFrame:
-        """One row per person from their latest merged batch, recency against the latest purchase."""
+        """One row per person from the latest merge that touched them, recency against the latest purchase."""
         log = self._read("person_log")
         latest = (log.groupBy("customer_unique_id")
                   .agg(F.max_by(F.struct("total_orders", "total_spent", "last_purchase_date"),
-                                F.col("batch_id")).alias("p"))
+                                F.col("merge_no")).alias("p"))
                   .select("customer_unique_id", "p.*"))
         ref = self._read("orders").agg(F.max("order_purchase_timestamp").alias("reference_date"))
         return latest.crossJoin(ref).select(

@@ -1,5 +1,6 @@
 """Jobs and streams on new data, and on batches that arrive in any order or in parts."""
 
+import os
 import shutil
 
 from pyspark.sql import functions as F
@@ -46,16 +47,14 @@ def test_two_orders_per_person_are_cut_before_the_shuffle(spark, data_root):
 
 
 def test_scoring_follows_new_input_and_keeps_all_importances(spark, data_root, tmp_out):
-    small = f"{tmp_out}/small"
-    shutil.copytree(f"{data_root}/sf0.001", small)
-    customers = spark.read.parquet(f"{data_root}/sf0.001/customers.parquet")
-    out = f"{tmp_out}/out"
-    first = jobs.churn_risk_scoring(spark, small, out).count()
-    customers.where(F.crc32(F.col("customer_unique_id").cast("binary")) % 2 == 0).write.mode("overwrite").parquet(
-        f"{tmp_out}/half.parquet")
-    shutil.rmtree(small)
-    shutil.copytree(f"{data_root}/sf0.001", small, ignore=shutil.ignore_patterns("customers.parquet"))
-    shutil.copytree(f"{tmp_out}/half.parquet", f"{small}/customers.parquet")
+    whole, small, out = f"{data_root}/sf0.001", f"{tmp_out}/small", f"{tmp_out}/out"
+    os.makedirs(small)
+    for name in os.listdir(whole):
+        if name != "customers.parquet":
+            shutil.copyfile(f"{whole}/{name}", f"{small}/{name}")
+    spark.read.parquet(f"{whole}/customers.parquet").where(
+        F.crc32(F.col("customer_unique_id").cast("binary")) % 2 == 0).write.parquet(f"{small}/customers.parquet")
+    first = jobs.churn_risk_scoring(spark, whole, out).count()
     assert 0 < jobs.churn_risk_scoring(spark, small, out).count() < first
     held_out = spark.read.parquet(f"{out}/churn_split").where("split = 'test'").count()
     matrix = spark.read.parquet(f"{out}/churn_confusion_matrix")
