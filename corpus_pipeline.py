@@ -15,8 +15,13 @@ from orderlens.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: null texts and texts without a letter."""
+    """Drop documents in which no language is recognised: null texts and texts without a letter.
+
+    Where no document names its language, there is nothing to learn from, and all texts with letters stay.
+    """
     model = language.train_language_model(docs.where(fold(F.col("doc_id"), 4) != 2))
+    if model is None:
+        return docs.where(language.has_letters())
     found = language.with_language(docs, model, lang="__lang", score="__score")
     return found.where(F.col("__lang") != language.UNKNOWN).select(*docs.columns)
 
@@ -34,7 +39,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, or consist mostly of its short items."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -125,6 +125,21 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", window_
     return materialize(texts.join(found, "hash").select(F.col("hash").alias("text_hash"), passages.alias("passages")))
 
 
+def _exact_passages() -> Column:
+    return F.array_sort(F.filter("passages", lambda p: p["exact"]))
+
+
+def _covered_words(exact: Column) -> Column:
+    """Number of words inside any of the sorted passages."""
+    def cover(so_far: Column, p: Column) -> Column:
+        end = p["start"] + p["length"]
+        return F.struct(
+            (so_far["n"] + F.greatest(F.lit(0), end - F.greatest(p["start"], so_far["end"]))).cast("long").alias("n"),
+            F.greatest(so_far["end"], end).alias("end"))
+
+    return F.aggregate(exact, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end")), cover)["n"]
+
+
 def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
                          **options) -> DataFrame:
     """One row per document: how many of its words lie in benchmark windows, and of which items.
@@ -134,17 +149,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text",
     to a window but not exact).
     """
     found = find_passages(docs, items, text, **options)
-    exact = F.array_sort(F.filter("passages", lambda p: p["exact"]))
-
-    def cover(so_far: Column, p: Column) -> Column:
-        end = p["start"] + p["length"]
-        return F.struct(
-            (so_far["n"] + F.greatest(F.lit(0), end - F.greatest(p["start"], so_far["end"]))).cast("long").alias("n"),
-            F.greatest(so_far["end"], end).alias("end"))
-
-    covered = F.aggregate(exact, F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("end")), cover)
+    exact = _exact_passages()
     hits = found.select(
-        "text_hash", covered["n"].alias("n_hit"),
+        "text_hash", _covered_words(exact).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform(exact, lambda p: p["items"])))).alias("items"),
         F.size(F.filter("passages", lambda p: ~p["exact"])).cast("long").alias("near"))
     counted = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
@@ -155,8 +162,16 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text",
         F.coalesce("near", F.lit(0).cast("long")).alias("near"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """Documents that hold no exact benchmark window, with all their columns."""
-    hit = find_passages(docs, items, text).where(F.exists("passages", lambda p: p["exact"])).select(
-        F.col("text_hash").alias("__hash"))
-    return docs.join(small_side(hit, 16), F.xxhash64(F.col(text)) == F.col("__hash"), "left_anti")
+def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Documents that hold no exact benchmark window, with all their columns.
+
+    Items shorter than a window count only where they make up half of a
+    document: one of a single common word would else remove most documents.
+    """
+    exact = _exact_passages()
+    hit = find_passages(docs, items, text, window_words).select(
+        F.col("text_hash").alias("__hash"), _covered_words(exact).alias("__hit"),
+        F.exists(exact, lambda p: p["length"] >= window_words).alias("__whole")).where("__hit > 0")
+    same = F.xxhash64(F.col(text)) == F.col("__hash")
+    counts = F.col("__whole") | (F.col("__hit") * 2 >= F.size(words(F.col(text))))
+    return docs.join(small_side(hit, 24), same & counts, "left_anti")

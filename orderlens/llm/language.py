@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.features import chunks
@@ -170,12 +170,17 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     return train_network(windows[first], labels, languages)
 
 
+def has_letters(text: str = "text") -> Column:
+    """Whether a text holds a letter; false for null."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None, text: str = "text", lang: str = "lang_pred",
                   score: str = "lang_score") -> DataFrame:
     """Add the likeliest language of each whole text and its chance.
 
     Null texts and texts without a letter are ``und`` with chance 0, as is
-    every text if there is no model.
+    every text if there is no model. ``has_letters`` tells the two apart.
     """
     if model is None:
         return docs.withColumns({lang: F.lit(UNKNOWN), score: F.lit(0.0)})

@@ -10,15 +10,18 @@ enough of its template's k-grams are there.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.license_templates import BASE_PHRASES, NOTICES
-from orderlens.llm.support import literal_table, small_side, words
+from orderlens.llm.support import BROADCAST_BYTES, literal_table, words
 
 #: Words in a k-gram of a notice. A base phrase is one k-gram of its own length.
 GRAM_WORDS = 4
+#: Bytes that a k-gram takes when it is sent to all executors.
+GRAM_BYTES = 200
 #: Diagonals this close belong to one copy of a notice.
 SHIFT_WORDS = 3
 #: Share of a notice's k-grams that a copy must hold.
@@ -63,8 +66,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         "row", "key", "w", F.posexplode_outer("w").alias("pos", "word"))
     same = (F.xxhash64("word", F.get("w", F.col("pos") + 1)) == F.col("pair")) & (
         F.slice("w", F.col("pos") + 1, F.size("gram")) == F.col("gram"))
-    matches = placed.join(small_side(grams, 200), same, "left").where(
-        F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0))
+    # Many templates are sent block by block, so that no text is shuffled word by word.
+    blocks = max(-(-grams.count() * GRAM_BYTES // BROADCAST_BYTES), 1)
+    found = [placed.join(F.broadcast(grams.where(F.pmod(F.xxhash64("template", "at"), F.lit(blocks)) == b)), same, "left").where(
+        F.col("template").isNotNull() | (F.coalesce("pos", F.lit(0)) == 0)) for b in range(blocks)]
+    matches = reduce(DataFrame.unionAll, found)
 
     votes = matches.select(
         "row", "key", F.size("w").cast("long").alias("n_words"), "template", "label", "base", "places",

@@ -3,7 +3,7 @@
 Common words anchor the signature: each run of them is followed by a chain
 of content words, and the set of hashed chains is the fingerprint. Menus and
 lists hold few common words and add little to it. Two sets are compared by
-Jaccard similarity, and only if their lengths allow the asked likeness.
+Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ CHAIN_WORDS = 2
 LONG_RUN = 80
 #: Bytes of text that one task should sort to find each document's successor.
 RANGE_BYTES = 256 << 20
-#: Likeness under which a pair may be left uncompared and counts as 0.
-LEAST_LIKENESS = 0.02
 
 
 def with_signatures(df: DataFrame, texts: dict[str, str], anchors: list[str] | None = None,
@@ -74,22 +72,11 @@ def _chains(runs: str, chain_words: int) -> Column:
     return F.concat(heads, F.flatten(single))
 
 
-def length_class(n: Column, least: float) -> Column:
-    """Class of a set's length. Sets at least ``least`` alike are in the same or neighbouring classes."""
-    return F.floor(F.log(F.greatest(n, F.lit(1))) / -F.log(F.lit(least)))
-
-
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets; two empty sets are alike.
-
-    Sets are compared only where their length classes are neighbours and the
-    ratio of their lengths reaches ``least``; other pairs get 0.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
-    near = F.abs(length_class(F.size(a), least) - length_class(F.size(b), least)) <= 1
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets; two empty sets are alike."""
     both = F.size(F.array_intersect(a, b))
-    return F.when(large == 0, 1.0).when(near & (small >= large * least), both / (
-        small + large - both)).otherwise(0.0)
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise(both / (total - both))
 
 
 def digest(signature: Column) -> Column:
