@@ -332,16 +332,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         several = np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first)
         several = np.repeat(several, np.diff(np.append(first, len(key))))
-        doc, key = doc[several], key[several]
-        order = np.argsort(doc, kind="stable")
-        doc, key = doc[order], key[order]
-        return pd.DataFrame([(doc[a], key[a:b].tobytes()) for a, b in _runs(doc)], columns=["doc", "keys"])
+        return pd.DataFrame({"doc": doc[several], "key": key[several].view(np.int32)})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, ids = _texts(batch), batch["doc"].to_numpy()
             hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).astype(np.int64)
-            asked = [np.frombuffer(b"".join(k), np.uint32) for k in batch["keys"]]
+            asked = [k.astype(np.int32).view(np.uint32) for k in batch["keys"]]
             numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in asked])
             asked = np.sort(np.concatenate([np.zeros(0, np.uint32), *asked]) | numbers << np.uint64(32))
             p = cut_pieces(texts, length, common)
@@ -414,7 +411,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     asked = known.mapInPandas(keys, "bin int, docs binary, keys binary").groupBy("bin").applyInPandas(
-        shared, "doc long, keys binary").groupBy("doc").agg(F.collect_list("keys").alias("keys"))
+        shared, "doc long, key int").groupBy("doc").agg(F.collect_list("key").alias("keys"))
     # Both joins read one shuffle of the texts.
     cut = known.join(asked, "doc").mapInPandas(pieces, "bin int, places binary, body binary")
     found = cut.groupBy("bin").applyInPandas(spans, "doc long, text_hash long, span long").repartition("doc").groupBy(
