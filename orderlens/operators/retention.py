@@ -1,9 +1,7 @@
 """Order sequence, repeat-purchase labels and first-order feature tables.
 
-A person's first and second orders are found with two partial aggregates
-(the earliest ``(time, order id)``, then the earliest one after it), not
-with a self-join of every pair of orders, so a person with very many orders
-costs no more than a map-side combine.
+A person's orders are cut to the first two in each task before they are
+shuffled, so a person with very many orders costs no more than others.
 """
 
 from __future__ import annotations

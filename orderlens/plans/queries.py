@@ -367,13 +367,10 @@ def approx_monthly_active_persons(spark: SparkSession, data_dir: str,
 
 
 def approx_rfm_segments(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """RFM scores from one-pass approximate quintile edges and an approximate frequency rank.
+    """RFM scores from one-pass approximate quintile edges of recency and spend.
 
-    Recency and spend edges come from ``percentile_approx`` within
-    ``rank_error * n`` ranks. The frequency rank of a person is the exact
-    count of persons with a lower order count plus their position among equal
-    counts estimated from the id's place in approximate id quantiles of that
-    count, so no sort of all persons is needed.
+    Edges come from ``percentile_approx`` within ``rank_error * n`` ranks. The
+    frequency rank is exact.
     """
     from orderlens.operators.segments import approx_rfm
 
