@@ -408,7 +408,7 @@ def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return jn.second_purchase_curve(c["shop_orders"], c["customers"], c["order_items"], c["products"])
 
 
-# Payments and sellers ------------------------------------------------------------
+# Payments, sellers and deliveries -----------------------------------------------
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid total against item total of every order."""
@@ -420,3 +420,9 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cancellations, late dispatch and reviews per seller."""
     c = tables(spark, data_dir, "shop_orders", "order_items", "reviews", "sellers")
     return ff.seller_scorecard(c["shop_orders"], c["order_items"], c["reviews"], c["sellers"])
+
+
+def delivery_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, delivery time, lateness and freight from each seller state to each customer state."""
+    c = tables(spark, data_dir, "shop_orders", "customers", "order_items", "sellers", "geolocation")
+    return ff.delivery_lanes(c["shop_orders"], c["customers"], c["order_items"], c["sellers"], c["geolocation"])
