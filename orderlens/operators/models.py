@@ -18,6 +18,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,6 +116,20 @@ def repeat_candidates(n_train: int, n_features: int = 8, seed: int = DEFAULTS.se
     }
 
 
+def spend_forecaster(train: DataFrame, features: Sequence[str], label: str, out: str,
+                     seed: int = DEFAULTS.seed) -> PipelineModel:
+    """A forest that forecasts an amount, scaled so that its forecasts for ``train`` add up to what was spent.
+
+    Leaves hold at least 20 persons, since single large spenders would rule smaller ones.
+    """
+    forest = RandomForestRegressor(numTrees=100, maxDepth=6, minInstancesPerNode=20, maxBins=256, seed=seed, **TREE_SPEED)
+    fitted = numeric_pipeline(features, forest, label).fit(train)
+    spent, forecast = fitted.transform(train).agg(F.sum(label), F.sum("prediction")).first()
+    factor = spent / forecast if forecast else 1.0
+    scaled = SQLTransformer(statement=f"SELECT *, greatest(prediction * {factor!r}D, 0D) AS {out} FROM __THIS__")
+    return PipelineModel(stages=[*fitted.stages, scaled])
+
+
 def numeric_pipeline(features: Sequence[str], estimator, label: str) -> Pipeline:
     """Assemble numeric columns into a vector and fit ``estimator`` on ``label``."""
     estimator = estimator.copy()

@@ -9,7 +9,7 @@ therefore depends only on id order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import DEFAULTS
@@ -84,14 +84,19 @@ def add_churn_label(rfm: DataFrame, days: int = DEFAULTS.churn_days,
     return rfm.withColumn("Churn", churn_rule("Recency", "Frequency", days, max_orders))
 
 
+def observation_date(orders: DataFrame, days: int) -> Column:
+    """The time that lies ``days`` before the latest purchase, as a literal."""
+    cut = orders.agg((F.max("order_purchase_timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("t")).first()["t"]
+    return F.lit(cut).cast("timestamp_ntz")
+
+
 def churn_forecast_base(orders: DataFrame, customers: DataFrame, items: DataFrame, days: int = 90) -> DataFrame:
     """Recency, frequency and spend at a past date, and whether the person stayed away afterwards.
 
     The date lies ``days`` before the latest purchase. Later orders decide
     ``Churn`` alone: 1 for persons without any.
     """
-    cut = orders.agg((F.max("order_purchase_timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("t")).first()["t"]
-    at = F.lit(cut).cast("timestamp_ntz")
+    at = observation_date(orders, days)
     known = fe.customer_features(orders.where(F.col("order_purchase_timestamp") <= at), customers, items)
     back = orders.where(F.col("order_purchase_timestamp") > at).join(fe.person_of_record(customers), "customer_id").select(
         "customer_unique_id", F.lit(True).alias("back")).distinct()

@@ -22,10 +22,12 @@ from orderlens.config import DEFAULTS
 from orderlens.operators import features as fe
 from orderlens.operators import metrics as mt
 from orderlens.operators import models as md
+from orderlens.operators import outlook as ol
 from orderlens.operators import quality as qa
 from orderlens.operators import reports as rp
 from orderlens.operators import retention as rt
 from orderlens.operators import segments as sg
+from orderlens.operators.quantiles import exact_quantile
 from orderlens.session import scratch_path
 from orderlens.sources import CLEANED_TABLES, export_csv, load_catalog, write_table
 from orderlens.sources.catalog import Catalog
@@ -502,3 +504,54 @@ def churn_forecast_train_score(spark: SparkSession, data_dir: str, out_dir: str
     _train_churn_models(spark, base, out_dir)
     scored = md.score(base, best_churn_model(spark, out_dir)[1], "Churn_Probability").select(*base.columns, "Churn_Probability")
     return _write_read(scored, _path(out_dir, "scored"))
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 180) -> DataFrame:
+    """Forecast each person's spend in the ``days`` after a past date, and set it beside what they did spend.
+
+    Writes the model and its ``forecast_error`` on held-out persons: mean
+    spend and forecast, mean absolute and root mean squared error, and the
+    share of all spend that came from the tenth with the highest forecasts.
+    """
+    out_dir = _out(spark, out_dir, "customer_value_forecast")
+    c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
+    base = ol.value_forecast_base(c["shop_orders"], c["customers"], c["order_items"], days)
+    everyone = _write_read(base.withColumns({"spent": F.col("Future_Spend").cast("double"), "group": F.lit(0)}),
+                           _path(out_dir, "features"))
+    split = _write_read(md.stratified_split(everyone, "group"), _path(out_dir, "split"))
+    model = md.spend_forecaster(split.where("split = 'train'"), ol.VALUE_FEATURES, "spent", "Predicted_Spend")
+    model.write().overwrite().save(_path(out_dir, "models", "spend_forest"))
+    scored = _write_read(model.transform(split).select(
+        "customer_unique_id", "Recency", "Frequency", "Monetary", "Future_Spend", (F.col("split") == "test").cast("int").alias("held_out"),
+        "Predicted_Spend"), _path(out_dir, "forecast"))
+    held_out = scored.where("held_out = 1")
+    top = exact_quantile(held_out, "Predicted_Spend", [0.9])[0]
+    miss = F.col("Predicted_Spend") - F.col("Future_Spend").cast("double")
+    in_top = F.sum(F.when(F.col("Predicted_Spend") >= top, F.col("Future_Spend")))
+    write_table(held_out.agg(
+        F.count(F.lit(1)).alias("persons"), F.avg("Future_Spend").cast("double").alias("mean_spend"),
+        F.avg("Predicted_Spend").alias("mean_forecast"), F.avg(F.abs(miss)).alias("mean_absolute_error"),
+        F.sqrt(F.avg(miss * miss)).alias("root_mean_squared_error"),
+        F.try_divide(in_top, F.sum("Future_Spend")).cast("double").alias("top_tenth_share")), _path(out_dir, "forecast_error"))
+    return scored
+
+
+def campaign_targets(spark: SparkSession, data_dir: str, window: int = 90) -> DataFrame:
+    """Persons whom a retention campaign ``window`` days before the latest purchase should have reached."""
+    c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
+    return ol.campaign_targets(c["shop_orders"], c["customers"], c["order_items"], window)
+
+
+def retention_campaign_lift(spark: SparkSession, data_dir: str, campaign: DataFrame, out_dir: str | None = None,
+                            window: int = 90) -> DataFrame:
+    """Measure a campaign against its control group by the orders of the ``window`` days after it.
+
+    ``campaign`` holds the targets with a boolean ``contacted``. Writes the
+    contacted persons as CSV, highest spend first.
+    """
+    out_dir = _out(spark, out_dir, "retention_campaign_lift")
+    c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
+    campaign = _write_read(campaign, _path(out_dir, "campaign"))
+    export_csv(campaign.where("contacted").drop("contacted"), _path(out_dir, "contact_list"),
+               [F.desc("Monetary"), F.asc("customer_unique_id")])
+    return ol.campaign_lift(campaign, c["shop_orders"], c["customers"], c["order_items"], window)
