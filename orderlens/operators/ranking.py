@@ -2,9 +2,10 @@
 
 A window with no partition, or partitioned by a key that one person or one
 score value may dominate, runs in one task. Here the sort key is cut into
-range buckets drawn from a bounded sample, each bucket is ranked in its own
-task, and running offsets are added for the few groups that straddle a
-bucket boundary. Boundaries may be uneven; ranks are exact.
+range buckets drawn from a sample, each bucket is ranked in its own task, and
+running offsets are added for the few groups that straddle a bucket boundary.
+The sample is ranked in the same way, so only one boundary per bucket reaches
+the driver. Boundaries may be uneven; ranks are exact.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.config import DEFAULTS
+from orderlens.session import materialize
 
 _BUCKET = "_rank_bucket"
 _OFFSET = "_rank_offset"
@@ -54,19 +56,23 @@ def _bucket_expr(names: Sequence[str], boundaries: list[tuple], types: list[T.Da
     return F.aggregate(steps, F.lit(0), step)
 
 
+def evenly_spaced(df: DataFrame, names: Sequence[str], parts: int) -> list[tuple]:
+    """At most ``parts - 1`` rows that cut sorted ``df`` into parts of equal length.
+
+    The rows are ranked in range buckets themselves, so only the cuts reach the caller.
+    """
+    rows = materialize(df.select(*names))
+    n = rows.count()
+    at = F.col("_cut_rank")
+    cuts = global_rank(rows, names, out="_cut_rank", n=n).where(
+        (at < n) & (F.floor(at * parts / F.lit(n)) > F.floor((at - 1) * parts / F.lit(n))))
+    return [tuple(r) for r in cuts.select(*names).distinct().orderBy(*names).collect()]
+
+
 def _sample_boundaries(df: DataFrame, names: Sequence[str], n: int, buckets: int,
                        seed: int, oversample: int = 64) -> list[tuple]:
     fraction = min(1.0, oversample * buckets / max(n, 1))
-    sample = (df.select(*names).sample(withReplacement=False, fraction=fraction, seed=seed)
-              .orderBy(*names).collect())
-    if not sample:
-        return []
-    out: list[tuple] = []
-    for j in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, j * len(sample) // buckets)])
-        if not out or row != out[-1]:
-            out.append(row)
-    return out
+    return evenly_spaced(df.select(*names).sample(withReplacement=False, fraction=fraction, seed=seed), names, buckets)
 
 
 def running_total(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),

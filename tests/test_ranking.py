@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.quantiles import exact_quantiles
-from orderlens.operators.ranking import global_rank, quantile_score, rank_quantile_score, running_total
+from orderlens.operators.ranking import evenly_spaced, global_rank, quantile_score, rank_quantile_score, running_total
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,11 @@ def test_real_tables_with_many_buckets_match_sql(spark, data_root):
     with open(os.path.join(sql_dir, "order_sequence.sql"), encoding="utf-8") as fh:
         seq = rt.order_sequence(c["shop_orders"], c["customers"], rows_per_bucket=120)
         assert oracle.diff(seq, con, fh.read()) is None
+
+
+def test_cuts_are_evenly_spaced(spark):
+    numbers = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("v"), F.lit("x").alias("other"))
+    cuts = [r[0] for r in evenly_spaced(numbers, ["v"], 8)]
+    assert len(cuts) == 7 and all(abs(b - a - 125) <= 1 for a, b in zip([0, *cuts], [*cuts, 1000]))
+    assert evenly_spaced(numbers, ["other"], 8) == [("x",)]
+    assert evenly_spaced(numbers.limit(0), ["v"], 8) == [] and len(evenly_spaced(numbers.limit(3), ["v"], 8)) <= 3
