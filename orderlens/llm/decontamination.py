@@ -99,7 +99,7 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", window_
     windows = materialize(rare_terms(docs, phrase_windows(items, window_words=window_words), text))
     places = close_places(materialize(word_postings(docs, windows, text)), windows, near_words)
     found = materialize(places.join(
-        small_side(windows.withColumn("window", F.xxhash64("phrase")), 600), "window").groupBy("hash").agg(
+        small_side(windows.withColumn("window", F.xxhash64("phrase"))), "window").groupBy("hash").agg(
         F.collect_set(F.struct("start", "phrase", "items", "first", "second")).alias("places")))
     # Only texts with a place are shuffled, and copies are merged before that.
     texts = docs.select(F.xxhash64(F.col(text)).alias("hash"), F.col(text).alias("text")).join(
@@ -156,7 +156,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, text: str = "text",
         F.size(F.filter("passages", lambda p: ~p["exact"])).cast("long").alias("near"))
     counted = docs.select(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
                           F.size(words(F.col(text))).cast("long").alias("n_words"))
-    return counted.join(small_side(hits, 600), "text_hash", "left").select(
+    return counted.join(small_side(hits), "text_hash", "left").select(
         "key", "text_hash", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.coalesce("near", F.lit(0).cast("long")).alias("near"))

@@ -45,12 +45,15 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % folds
 
 
-def small_side(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if its counted rows fit into ``limit`` bytes.
+def small_side(df: DataFrame, row_bytes: int | None = None, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it fits into ``limit`` bytes.
 
-    Otherwise Spark is free to shuffle both sides and to split skewed keys.
+    Give ``row_bytes`` only for rows of a fixed width; others are measured.
+    A larger ``df`` leaves Spark free to shuffle both sides and to split skewed keys.
     """
-    return F.broadcast(df) if df.count() * row_bytes <= limit else df.hint("merge")
+    measured = F.octet_length(F.to_json(F.struct(*df.columns))) if row_bytes is None else F.lit(row_bytes)
+    size = df.agg(F.sum(measured.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df.hint("merge")
 
 
 def literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
