@@ -27,6 +27,8 @@ CHAIN_WORDS = 2
 #: Length in characters from which each word of a run is also a chain of its
 #: own. Tables and keyword lists have few common words to anchor chains.
 LONG_RUN = 80
+#: Signatures kept in the text form of a set.
+SKETCH = 64
 #: Bytes of text that one task should sort to find each document's successor.
 RANGE_BYTES = 256 << 20
 
@@ -80,8 +82,22 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def digest(signature: Column) -> Column:
-    """Short text form of a set: its length and a hash of its sorted signatures."""
-    return F.concat_ws("-", F.size(signature), F.md5(F.array_join(signature.cast("array<string>"), ",").cast("binary")))
+    """Text form of a set: its length, a hash of all signatures, and the first half of each of the smallest ones.
+
+    Two texts have equal forms if their sets are equal; ``digest_likeness`` compares others.
+    """
+    smallest = F.transform(F.slice(signature, 1, SKETCH), lambda s: F.lower(F.lpad(
+        F.hex(F.shiftright(s, 32) + F.lit(1 << 31)), 8, "0")))
+    whole = F.md5(F.array_join(signature.cast("array<string>"), ",").cast("binary"))
+    return F.concat_ws("-", F.size(signature), whole, F.array_join(smallest, ","))
+
+
+def digest_likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two sets from their text forms; an estimate for sets of more than ``SKETCH``."""
+    x, y = (F.array_remove(F.split(F.substring_index(d, "-", -1), ","), "") for d in (a, b))
+    joint = F.slice(F.array_sort(F.array_union(x, y)), 1, SKETCH)
+    both = F.size(F.array_intersect(joint, F.array_intersect(x, y)))
+    return F.when(F.size(joint) == 0, 1.0).otherwise(both / F.size(joint))
 
 
 def with_next_text(docs: DataFrame, text: str = "text", key: str = "doc_id",

@@ -160,3 +160,13 @@ def test_fingerprints_and_next_texts(spark, rows):
     copies = [r["own"] for r in got.values() if dict(plain)[r["key"]] == plain[3][1]]
     assert len(copies) == 3 and copies[0] == copies[1] == copies[2]
     assert spot_signatures.edit_report(table.limit(0)).count() == 0
+
+
+def test_likeness_from_text_forms(spark):
+    few, many = [-5, 3, 1 << 40, 1 << 50], [zlib.crc32(b"%d" % i) - (1 << 31) << 32 for i in range(3000)]
+    rows = [(few, few[:3]), (few, few), ([], []), ([], few), (many[:2000], many[1000:])]
+    sets = spark.createDataFrame([(sorted(a), sorted(b)) for a, b in rows], "a array<long>, b array<long>")
+    a, b = (spot_signatures.digest(F.col(c)) for c in "ab")
+    got = [r[0] for r in sets.select(spot_signatures.digest_likeness(a, b)).collect()]
+    assert got[:4] == [0.75, 1, 1, 0]
+    assert abs(got[4] - 1 / 3) < 0.2
