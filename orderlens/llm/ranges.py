@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.operators.ranking import evenly_spaced
+
 #: Sampled keys per range. The heaviest of many ranges then stays within
 #: about a third of the mean.
 SAMPLES_PER_RANGE = 100
@@ -30,20 +32,15 @@ def sampled_splitters(df: DataFrame, first: Column, second: Column, weight: Colu
     """At most ``n_ranges - 1`` ascending boundaries of near-equal total weight.
 
     ``total`` is the summed weight of ``df``. The sample has about
-    ``SAMPLES_PER_RANGE * n_ranges`` keys whatever the number of rows; only
-    the boundaries reach the caller.
+    ``SAMPLES_PER_RANGE * n_ranges`` keys. They are ranked in range buckets of
+    their own, so no task holds them all and only the boundaries reach the caller.
     """
     if n_ranges < 2 or not total:
         return []
     scale = 1 << 40
     draw = F.pmod(F.xxhash64(first, second, F.lit("splitter")), F.lit(scale))
     chance = weight.cast("double") * (SAMPLES_PER_RANGE * n_ranges * scale / total)
-    keys = df.where(draw < chance).select(F.struct(first.alias("a"), second.alias("b")).alias("k"))
-    ordered = keys.agg(F.sort_array(F.collect_list("k")).alias("k"))
-    at = F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), lambda i: F.get(
-        "k", F.floor(i * F.size("k") / n_ranges).cast("int")))
-    found = ordered.select(F.array_sort(F.array_distinct(F.array_compact(at))).alias("k")).first()
-    return [(r["a"], r["b"]) for r in found["k"]]
+    return evenly_spaced(df.where(draw < chance).select(first.alias("a"), second.alias("b")), ["a", "b"], n_ranges)
 
 
 def range_index(first: Column, second: Column, splitters: list[tuple[int, int]]) -> Column:
