@@ -2,14 +2,15 @@
 
 Splits are exact and reproducible: each class gets its share of the
 hold-out by largest remainder, and within a class the rows with the
-smallest seeded hash of their key are held out, ranked in range buckets so
-no class is sorted in one task. Every fitted model is a ``PipelineModel``
+smallest seeded hash of their key are held out; only rows near the last of
+them are ranked, so no class is sorted in one task. Every fitted model is a ``PipelineModel``
 that carries its own feature encoding.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -39,6 +40,12 @@ REPEAT_180_FEATURES = [
 
 # Splitting -----------------------------------------------------------------
 
+#: Ranges of hashes in which a split counts its rows, as a power of two.
+SPLIT_RANGE_BITS = 12
+#: Rows per task in model fits: for small tables, and at most.
+TASK_ROWS = 10_000, 500_000
+
+
 def class_test_sizes(class_counts: Mapping[int, int], test_share: float) -> dict[int, int]:
     """Hold-out rows per class: ``ceil(share * n)`` shared by largest remainder.
 
@@ -64,18 +71,42 @@ def stratified_split(df: DataFrame, label: str, key: str = "customer_unique_id",
 
     Within a class the held-out rows are those with the smallest
     ``xxhash64(seed, key)``; the same seed and rows give the same split
-    however the data is partitioned.
+    however the data is partitioned. Rows are counted per class and range of
+    hashes. Only those in the range that holds a class's last held-out row
+    are ranked; all others stay where they are. ``df`` is read three times.
     """
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    sizes = class_test_sizes(counts, test_share)
-    hashed = df.withColumn("_split_hash", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = global_rank(hashed, ["_split_hash", key], [label], out="_split_rank",
-                         n=sum(counts.values()), **bucket_kwargs)
-    limit = F.lit(0)
+    hashed = df.withColumn("_split_hash", F.xxhash64(F.lit(seed), F.col(key))).withColumn(
+        "_split_range", F.shiftright("_split_hash", 64 - SPLIT_RANGE_BITS))
+    ranges = defaultdict(dict)
+    for r in hashed.groupBy(label, "_split_range").count().collect():
+        ranges[r[label]][r["_split_range"]] = r["count"]
+    sizes = class_test_sizes({c: sum(found.values()) for c, found in ranges.items()}, test_share)
+    cut, left, ranked_rows = F.lit(None).cast("long"), F.lit(0), 0
     for c, size in sizes.items():
-        limit = F.when(F.col(label) == F.lit(c), F.lit(size)).otherwise(limit)
-    return (ranked.withColumn(out, F.when(F.col("_split_rank") <= limit, "test").otherwise("train"))
-            .drop("_split_hash", "_split_rank"))
+        before = 0
+        for at in sorted(ranges[c]):
+            if before + ranges[c][at] >= size:
+                break
+            before += ranges[c][at]
+        ranked_rows += ranges[c][at]
+        cut = F.when(F.col(label) == F.lit(c), F.lit(at)).otherwise(cut)
+        left = F.when(F.col(label) == F.lit(c), F.lit(size - before)).otherwise(left)
+    clear = hashed.where(F.coalesce(F.col("_split_range") != cut, F.lit(True))).withColumn(
+        out, F.when(F.col("_split_range") < cut, "test").otherwise("train"))
+    ranked = global_rank(hashed.where(F.col("_split_range") == cut), ["_split_hash", key], [label], out="_split_rank",
+                         n=ranked_rows, **bucket_kwargs)
+    near = ranked.withColumn(out, F.when(F.col("_split_rank") <= left, "test").otherwise("train"))
+    return clear.select(*df.columns, out).unionByName(near.select(*df.columns, out))
+
+
+def spread_rows(df: DataFrame, n: int, key: str = "customer_unique_id") -> DataFrame:
+    """Deal the ``n`` rows of ``df`` evenly to tasks, in an order that depends on the rows alone.
+
+    Every task of a forest's fit also adds up all nodes of a level, so small
+    tables get few tasks and larger ones get larger tasks before they get more.
+    """
+    tasks = max(1, min(-(-n // TASK_ROWS[0]), 64), -(-n // TASK_ROWS[1]))
+    return df.repartition(tasks, key).sortWithinPartitions(key)
 
 
 # Estimators ------------------------------------------------------------------

@@ -99,3 +99,27 @@ def test_model_matrix_matches_pandas_one_hot(spark, data_root):
     for r in got:
         assert np.allclose(r.features, expected.loc[r.customer_unique_id].to_numpy(), rtol=0, atol=1e-9)
         assert r.label == int(pdf.loc[pdf.customer_unique_id == r.customer_unique_id, "repeat_within_90"].iloc[0])
+
+
+def test_split_of_repeated_and_missing_keys_is_exact(spark):
+    rows = [(None if i % 3 == 0 else f"p{i % 7}", i % 2, i) for i in range(500)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, y int, n int")
+    split = md.stratified_split(df, "y").collect()
+    assert sorted(r.n for r in split) == list(range(500))
+    assert [sum(r.split == "test" and r.y == c for r in split) for c in (0, 1)] == [50, 50]
+
+
+def test_split_moves_only_rows_near_the_cut(spark):
+    """Rows of one class stay spread over the tasks that read them."""
+    df = spark.range(0, 40_000, 1, 8).select(F.col("id").cast("string").alias("customer_unique_id"), F.lit(0).alias("y"))
+    split = md.stratified_split(df, "y")
+    sizes = [r["count"] for r in split.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) <= 5_000
+    assert split.where("split = 'test'").count() == 8_000
+
+
+def test_training_rows_are_spread_evenly_and_in_a_fixed_order(spark):
+    df = spark.range(35_000).select(F.col("id").cast("string").alias("customer_unique_id"))
+    spread = md.spread_rows(df, 35_000).rdd.map(lambda r: r[0]).glom().collect()
+    assert len(spread) == 4 and max(map(len, spread)) < 10_000
+    assert spread == md.spread_rows(df.repartition(7), 35_000).rdd.map(lambda r: r[0]).glom().collect()
