@@ -28,7 +28,7 @@ from orderlens.operators import reports as rp
 from orderlens.operators import retention as rt
 from orderlens.operators import segments as sg
 from orderlens.operators.quantiles import exact_quantile
-from orderlens.session import scratch_path
+from orderlens.session import materialize, scratch_path
 from orderlens.sources import CLEANED_TABLES, export_csv, load_catalog, write_table
 from orderlens.sources.catalog import Catalog
 
@@ -131,16 +131,16 @@ def churn_model_train_select(spark: SparkSession, data_dir: str, out_dir: str |
 def _train_churn_models(spark: SparkSession, labelled: DataFrame, out_dir: str) -> DataFrame:
     """Fit the candidates on the labelled persons, compare them on held-out ones and save the best."""
     split = _write_read(md.stratified_split(labelled, "Churn"), _path(out_dir, "churn_split"))
-    train = split.where(F.col("split") == "train").cache()
-    test = split.where(F.col("split") == "test")
+    train, test, n_train = _parts(split)
     features = list(DEFAULTS.churn_features)
-    candidates = md.churn_candidates(train.count(), len(features))
+    candidates = md.churn_candidates(n_train, len(features))
     fitted = md.fit_candidates(train, features, "Churn", candidates)
     preds = None
     for name, model in fitted.items():
         p = md.score(test, model, "_prob").select(
             F.lit(name).alias("model"), "Churn", F.col("prediction").cast("int").alias("prediction"), "_prob")
         preds = p if preds is None else preds.unionByName(p)
+    preds = materialize(preds)  # several reports read them
     comparison = mt.compare_models(preds, "Churn", "prediction", "_prob",
                                    candidate_order=list(fitted)).select(
         "model", "accuracy", "precision", "recall", "f1_score", "roc_auc")
@@ -156,6 +156,13 @@ def _train_churn_models(spark: SparkSession, labelled: DataFrame, out_dir: str)
     return _ordered_comparison(comparison, list(fitted))
 
 
+def _parts(split: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Cached training rows and held-out rows of a split, both spread over tasks, and the number of training rows."""
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    train, test = (md.spread_rows(split.where(F.col("split") == part), sizes.get(part, 0)) for part in ("train", "test"))
+    return train.cache(), test, sizes.get("train", 0)
+
+
 def _ordered_comparison(comparison: DataFrame, order: list[str]) -> DataFrame:
     """Rows by AUC descending, ties in candidate order (storage does not keep row order)."""
     pos = F.array_position(F.array(*[F.lit(m) for m in order]), F.col("model"))
@@ -217,8 +224,8 @@ def stratified_split(spark: SparkSession, data_dir: str, test_share: float = DEF
                      seed: int = DEFAULTS.seed) -> DataFrame:
     """Train/test assignment of persons keeping churn class proportions."""
     c = _source(spark, data_dir, ["shop_orders", "customers", "order_items"])
-    labelled = sg.add_churn_label(sg.rfm_base(
-        fe.customer_features(c["shop_orders"], c["customers"], c["order_items"])))
+    labelled = materialize(sg.add_churn_label(sg.rfm_base(
+        fe.customer_features(c["shop_orders"], c["customers"], c["order_items"]))).select("customer_unique_id", "Churn"))
     return md.stratified_split(labelled, "Churn", test_share=test_share, seed=seed).select(
         "customer_unique_id", "Churn", "split")
 
@@ -251,14 +258,14 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
     encoder = md.retention_encoder(f90)
     names = md.encoded_feature_names(encoder)
     encoded = md.encode_retention(f90, encoder).withColumn("label", F.col("repeat_within_90").cast("double"))
-    split = md.stratified_split(encoded, "repeat_within_90")
-    train = md.balanced_weights(split.where(F.col("split") == "train"), "repeat_within_90").cache()
+    rows, test, _ = _parts(md.stratified_split(encoded, "repeat_within_90"))
+    train = md.balanced_weights(rows, "repeat_within_90")
     forest = md.retention_forest(len(names)).fit(train)
     model = PipelineModel(stages=[*encoder.stages, forest])
     model.write().overwrite().save(_path(out_dir, "models", "retention_random_forest"))
 
-    test_scored = md.positive_probability(forest.transform(split.where(F.col("split") == "test")), "_prob")
-    test_scored = test_scored.withColumn("prediction", F.col("prediction").cast("int"))
+    test_scored = materialize(md.positive_probability(forest.transform(test), "_prob").select(
+        "repeat_within_90", F.col("prediction").cast("int").alias("prediction"), "_prob"))
     auc = mt.roc_auc(test_scored, "repeat_within_90", "_prob").first()["roc_auc"]
     report = mt.classification_report(test_scored, "repeat_within_90", "prediction")
     top = md.feature_importance(PipelineModel(stages=[forest]), names)
@@ -268,7 +275,7 @@ def retention_90_train_score(spark: SparkSession, data_dir: str, out_dir: str |
                 _path(out_dir, "retention_feature_importance"))
     _write_json(spark, _path(out_dir, "retention_auc.json"), {"test_auc": auc, "features": names})
     log.info("retention forest held-out AUC %s", auc)
-    train.unpersist()
+    rows.unpersist()
 
     scored = md.positive_probability(model.transform(f90), "Repeat_Probability")
     return _write_read(scored.select(*f90.columns, "Repeat_Probability"), _path(out_dir, "retention_model_scored"))
@@ -291,15 +298,15 @@ def repeat_180_train_score(spark: SparkSession, data_dir: str, out_dir: str | No
                                                    c["payments"], c["reviews"]),
                        _path(out_dir, "first_order_features"))
     label = "repeat_purchase_180d"
-    split = md.stratified_split(f180, label)
-    train = split.where(F.col("split") == "train").cache()
+    train, test, n_train = _parts(md.stratified_split(f180, label))
     feats = md.REPEAT_180_FEATURES
-    fitted = md.fit_candidates(train, feats, label, md.repeat_candidates(train.count(), len(feats)))
+    fitted = md.fit_candidates(train, feats, label, md.repeat_candidates(n_train, len(feats)))
     preds = None
     for name, model in fitted.items():
-        p = md.score(split.where(F.col("split") == "test"), model, "_prob").select(
+        p = md.score(test, model, "_prob").select(
             F.lit(name).alias("model"), label, F.col("prediction").cast("int").alias("prediction"), "_prob")
         preds = p if preds is None else preds.unionByName(p)
+    preds = materialize(preds)  # several reports read them
     comparison = mt.compare_models(preds, label, "prediction", "_prob", candidate_order=list(fitted))
     comparison = _write_read(comparison, _path(out_dir, "repeat_model_comparison"))
     ranked = sorted(comparison.collect(), key=lambda r: (-(r["roc_auc"] or 0.0), list(fitted).index(r["model"])))
@@ -519,7 +526,9 @@ def customer_value_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     everyone = _write_read(base.withColumns({"spent": F.col("Future_Spend").cast("double"), "group": F.lit(0)}),
                            _path(out_dir, "features"))
     split = _write_read(md.stratified_split(everyone, "group"), _path(out_dir, "split"))
-    model = md.spend_forecaster(split.where("split = 'train'"), ol.VALUE_FEATURES, "spent", "Predicted_Spend")
+    train, _, _ = _parts(split)
+    model = md.spend_forecaster(train, ol.VALUE_FEATURES, "spent", "Predicted_Spend")
+    train.unpersist()
     model.write().overwrite().save(_path(out_dir, "models", "spend_forest"))
     scored = _write_read(model.transform(split).select(
         "customer_unique_id", "Recency", "Frequency", "Monetary", "Future_Spend", (F.col("split") == "test").cast("int").alias("held_out"),
