@@ -161,6 +161,23 @@ def _texts(batch: pd.DataFrame) -> list[bytes]:
     return [t.encode() for t in batch["text"]]
 
 
+def _compressed(docs: DataFrame) -> DataFrame:
+    """``doc``, its text compressed for shuffles and sorts, and the text's hash."""
+    def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        compressor = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            texts = _texts(batch)
+            hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).astype(np.int64)
+            yield pd.DataFrame({"doc": batch["doc"], "packed": [compressor.compress(t) for t in texts], "own_hash": hashes})
+
+    return docs.mapInPandas(compress, "doc long, packed binary, own_hash long")
+
+
+def _restored(batch: pd.DataFrame) -> list[bytes]:
+    decompressor = zstandard.ZstdDecompressor()
+    return [decompressor.decompress(t) for t in batch["packed"]]
+
+
 class SuffixLevels:
     """Sorted strings of the documents so far, in arrays of falling size.
 
@@ -336,8 +353,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = _texts(batch), batch["doc"].to_numpy()
-            hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).astype(np.int64)
+            texts, ids, hashes = _restored(batch), batch["doc"].to_numpy(), batch["own_hash"].to_numpy()
             asked = [k.astype(np.int32).view(np.uint32) for k in batch["keys"]]
             numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in asked])
             asked = np.sort(np.concatenate([np.zeros(0, np.uint32), *asked]) | numbers << np.uint64(32))
@@ -381,7 +397,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, ids = _texts(batch), batch["doc"].to_numpy(dtype=object)
+            texts, ids = _restored(batch), batch["doc"].to_numpy(dtype=object)
             edges: dict[int, np.ndarray] = {}
             for i, found in enumerate(batch["spans"]):
                 if found is not None and len(found):
@@ -412,12 +428,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     asked = known.mapInPandas(keys, "bin int, docs binary, keys binary").groupBy("bin").applyInPandas(
         shared, "doc long, key int").groupBy("doc").agg(F.collect_list("key").alias("keys"))
-    # Both joins read one shuffle of the texts.
-    cut = known.join(asked, "doc").mapInPandas(pieces, "bin int, places binary, body binary")
+    # Both joins read one shuffle of the texts. The inner one needs ids, so the outer one asks for them as well.
+    packed = _compressed(known).where("doc is not null")
+    cut = packed.join(asked, "doc").mapInPandas(pieces, "bin int, places binary, body binary")
     found = cut.groupBy("bin").applyInPandas(spans, "doc long, text_hash long, span long").repartition("doc").groupBy(
         F.col("doc").alias("of"), "text_hash").agg(F.collect_list("span").alias("spans"))
     # Rows may share an id. The hash is no key of the join, which would need another shuffle.
-    same_text = F.xxhash64("text").bitwiseXOR(F.col("text_hash")) == 0
-    judged = known.join(found, (F.col("doc") == F.col("of")) & same_text, "left").select("doc", "text", "spans")
-    judged = judged.unionByName(named.where("doc is null"), allowMissingColumns=True)
+    same_text = F.col("own_hash").bitwiseXOR(F.col("text_hash")) == 0
+    judged = packed.join(found, (F.col("doc") == F.col("of")) & same_text, "left").select("doc", "packed", "spans")
+    judged = judged.unionByName(_compressed(named.where("doc is null")).drop("own_hash"), allowMissingColumns=True)
     return judged.mapInPandas(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

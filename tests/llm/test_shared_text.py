@@ -79,6 +79,19 @@ def test_other_lengths_and_no_documents(spark, texts):
     assert _removed(spark, []) == []
 
 
+def test_texts_are_shuffled_compressed_and_once(spark):
+    rows = [(i, f"text {i} " + "word after word " * 40) for i in range(50)] + [(50, "")]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    packed = suffix_index._compressed(docs)
+    batch = packed.toPandas().sort_values("doc")
+    assert [t.decode() for t in suffix_index._restored(batch)] == [t for _, t in rows]
+    assert batch["packed"].map(len).sum() < sum(len(t) for _, t in rows) / 3
+    left = suffix_index.remove_repeats(docs.withColumnRenamed("doc", "doc_id"))
+    left.collect()
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+
+
 def test_suffix_levels_merge_geometrically():
     rng = np.random.default_rng(1)
     index, held = suffix_index.SuffixLevels(), set()
