@@ -1,8 +1,10 @@
 """Main text of web pages, without the parts that a site repeats.
 
-Every element outside a page's article is hashed with all it holds. Hashes
-are counted per host over all its different pages, and elements that recur are
-deleted as parts of the site's template, unless they are most of a page's text.
+Every element is hashed with all it holds, inside a page's article as well as
+beside it. Hashes are counted per host over all its different pages, and
+elements that recur are deleted as parts of the site's template, unless they
+are most of a page's text. An article's headings and bare paragraphs are its
+own text, however many pages print them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.support import small_side
 from orderlens.session import materialize
 
-#: An element is a template part if it is on this many pages of its host with different bodies.
+#: An element is a template part if it is on this many pages of its host with different main texts.
 MIN_PAGES = 5
 
 LABELS = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -112,14 +114,15 @@ class Page:
     blocks: list[tuple[str, Element]] = field(default_factory=list)
     elements: list[Element] = field(default_factory=list)
 
-    def outer(self) -> list[Element]:
-        """Elements outside articles that hold none, without html and body."""
-        return [e for e in self.elements[1:] if not e.in_main and not e.holds_main and e.tag not in ("html", "body")]
+    def parts(self) -> list[Element]:
+        """Elements that may belong to a template: not html, body, articles, their headings and what holds an article."""
+        return [e for e in self.elements[1:] if not e.main and not e.holds_main and e.tag not in ("html", "body")
+                and not (e.in_main and e.tag in HEADINGS)]
 
     def subtrees(self) -> dict[Element, int]:
-        """Hash of each outer element with all it holds: its own source and the hashes of its children."""
+        """Hash of each part with all it holds: its own source and the hashes of its children."""
         children, found = defaultdict(list), {}
-        for element in reversed(self.outer()):
+        for element in reversed(self.parts()):
             digest, at = xxhash.xxh64(), element.start
             for child in reversed(children.pop(element, [])):
                 digest.update(self.source[at:child.start].encode() + found[child].to_bytes(8, "big", signed=True))
@@ -236,15 +239,21 @@ def parse(source: str) -> Page:
     return page
 
 
-def outer_subtrees(source: str | None) -> tuple[int, bool, list[int]]:
-    """Hash of the page's body, whether it marks its article, and distinct hashes of the elements beside that.
+def page_subtrees(source: str | None) -> tuple[int, list[int], list[int]]:
+    """Hash of the page's main part, and distinct hashes of the elements around its text and of those beside it.
 
-    Elements that hold an article, html and body are not listed.
+    The main part is the article, or the body of a page that marks none. Such
+    a page has no elements beside it.
     """
     page = parse(source or "")
+    marked = page.is_marked()
     body = next((e for e in page.elements if e.tag == "body"), page.elements[0])
-    whole = xxhash.xxh64_intdigest(page.source[body.start:body.end].encode()) - (1 << 63)
-    return whole, page.is_marked(), sorted(set(page.subtrees().values()))
+    whole = xxhash.xxh64()
+    for element in [e for e in page.elements if e.main and not e.parent.in_main] if marked else [body]:
+        whole.update(page.source[element.start:element.end].encode())
+    found = page.subtrees()
+    around = {h for e, h in found.items() if e.in_main or not marked}
+    return whole.intdigest() - (1 << 63), sorted(around), sorted(set(found.values()) - around)
 
 
 def main_text(source: str | None, template: set[int]) -> str:
@@ -256,7 +265,7 @@ def main_text(source: str | None, template: set[int]) -> str:
     marked = page.is_marked()
     beside = page.within({e for e in page.elements if e.side and not e.holds_main})
     blocks = [(text, e) for text, e in page.blocks if e not in beside and (e.in_main or not marked)]
-    if template and not marked:
+    if template:
         blocks = _without(page, blocks, {e for e, h in page.subtrees().items() if h in template})
     return "\n\n".join(text for text, _ in blocks)
 
@@ -289,21 +298,22 @@ def host_of(url: Column) -> Column:
 def page_templates(pages: DataFrame, source: str = "html", url: str = "url", min_pages: int = MIN_PAGES) -> DataFrame:
     """``host``, ``page`` (hash of the source) and ``template``: hashes of the page's elements that its host repeats.
 
-    Only pages that do not mark their article are listed. Pages with equal
-    bodies count once, so a page under many addresses does not delete itself.
+    Elements are counted on all pages. Those listed lie around the page's main
+    text, as the ones beside a marked article are no part of it anyway. Pages
+    with equal main parts count once, so a page under many addresses does not
+    delete itself.
     """
-    @F.pandas_udf("body long, marked boolean, parts array<long>")
+    @F.pandas_udf("main long, around array<long>, beside array<long>")
     def subtrees(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([outer_subtrees(s) for s in batch], columns=["body", "marked", "parts"])
+            yield pd.DataFrame([page_subtrees(s) for s in batch], columns=["main", "around", "beside"])
 
     found = materialize(pages.select(
         host_of(F.col(url)).alias("host"), F.xxhash64(F.col(source)).alias("page"), subtrees(F.col(source)).alias("s")).select(
         "host", "page", "s.*"))
-    often = found.dropDuplicates(["host", "body"]).select("host", F.explode("parts").alias("part")).groupBy(
+    often = found.dropDuplicates(["host", "main"]).select("host", F.explode(F.concat("around", "beside")).alias("part")).groupBy(
         "host", "part").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_pages).select("host", "part")
-    unmarked = found.where(~F.col("marked")).dropDuplicates(["host", "page"])
-    return unmarked.select("host", "page", F.explode("parts").alias("part")).join(
+    return found.dropDuplicates(["host", "page"]).select("host", "page", F.explode("around").alias("part")).join(
         small_side(often), ["host", "part"]).groupBy("host", "page").agg(F.collect_set("part").alias("template"))
 
 

@@ -94,6 +94,19 @@ def test_repeated_stories_keep_their_text(spark):
     assert all(got[i] == f"Only page {i} says so" for i in range(100, 700))
 
 
+def test_site_parts_inside_articles_are_deleted(spark):
+    letter = "<div><p>Get our letter.</p></div>"
+    rows = [(i, "http://a/x", f"<body><article><h1 class='title'>News</h1><div><p>Story number {i} is told here.</p></div>{letter}</article></body>")
+            for i in range(6)]
+    # One story beside changing links is one page, and its parts are its own.
+    rows += [(i, "http://b/x", f"<body><nav>{i}</nav><article><section><p>Told once.</p></section>{letter}</article></body>")
+             for i in range(10, 16)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()}
+    assert all(got[i] == f"News\n\nStory number {i} is told here." for i in range(6))
+    assert all(got[i] == "Told once.\n\nGet our letter." for i in range(10, 16))
+
+
 @pytest.mark.parametrize("source, text", [
     ('<article class="post category-social-media"><p>a</p></article>', "a"),
     ('<div class="elementor-widget"><p>a</p></div><div class="x widget">b</div>', "a"),
@@ -120,7 +133,7 @@ def test_time_grows_with_length_only(piece):
     def seconds(times: int) -> float:
         start = time.process_time()
         html_text.main_text(piece * times, {1})
-        html_text.outer_subtrees(piece * times)
+        html_text.page_subtrees(piece * times)
         return time.process_time() - start
 
     # Four times the length would take sixteen times as long if each tag read the page again.
