@@ -30,6 +30,8 @@ LENGTH = 50
 GRAM = 20
 #: Bytes of text whose grams are hashed at once; more would not stay in the processor's cache.
 CHUNK_BYTES = 1 << 17
+#: Text bytes that a task works on at once. Its lists of pieces take several times as much.
+PART_BYTES = 4 << 20
 #: Text bytes for each bin of keys and for each bin of pieces.
 KEY_BIN_BYTES, PIECE_BIN_BYTES = 96 << 20, 48 << 20
 #: Suffixes in a batch of a bin.
@@ -157,6 +159,15 @@ def _unpack(packed: bytes, columns: int) -> np.ndarray:
     return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.int64).reshape(columns, -1), axis=1)
 
 
+def text_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames that hold little more than ``PART_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        sizes = [zstandard.frame_content_size(t) for t in batch["packed"]] if "packed" in batch else [len(t) for t in batch["text"]]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        for lo, hi in _runs(ends // PART_BYTES):
+            yield batch.iloc[lo:hi]
+
+
 def _texts(batch: pd.DataFrame) -> list[bytes]:
     return [t.encode() for t in batch["text"]]
 
@@ -165,7 +176,7 @@ def _compressed(docs: DataFrame) -> DataFrame:
     """``doc``, its text compressed for shuffles and sorts, and the text's hash."""
     def compress(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         compressor = zstandard.ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in text_parts(batches):
             texts = _texts(batch)
             hashes = np.array([xxhash.xxh64_intdigest(t, 42) for t in texts], np.uint64).astype(np.int64)
             yield pd.DataFrame({"doc": batch["doc"], "packed": [compressor.compress(t) for t in texts], "own_hash": hashes})
@@ -266,7 +277,7 @@ def common_grams(docs: DataFrame, n_docs: int, length: int) -> tuple[np.ndarray,
     def shared(seeds: np.ndarray | None) -> np.ndarray:
         """The most shared keys, or the most shared grams of the pieces under the keys ``seeds``."""
         def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in text_parts(batches):
                 texts = _texts(batch)
                 p = cut_pieces(texts, length, none)
                 text, key = p.text, p.key
@@ -290,7 +301,7 @@ def common_grams(docs: DataFrame, n_docs: int, length: int) -> tuple[np.ndarray,
         common = np.sort(grams)
 
         def strings(batches: Iterator[pd.DataFrame], common: np.ndarray = common) -> Iterator[pd.DataFrame]:
-            for batch in batches:
+            for batch in text_parts(batches):
                 texts, ids, first = _texts(batch), batch["doc"].to_numpy(), {}
                 p = cut_pieces(texts, length, common)
                 seen: dict[bytes, int] = {}
@@ -331,7 +342,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     common, first_docs = common_grams(known, n_docs, length)
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_parts(batches):
             p = cut_pieces(_texts(batch), length, common)
             own = p.key < _COMMON
             key, doc = p.key[own], batch["doc"].to_numpy()[p.text[own]]
@@ -352,7 +363,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame({"doc": doc[several], "key": key[several].view(np.int32)})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_parts(batches):
             texts, ids, hashes = _restored(batch), batch["doc"].to_numpy(), batch["own_hash"].to_numpy()
             asked = [k.astype(np.int32).view(np.uint32) for k in batch["keys"]]
             numbers = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(k) for k in asked])
@@ -396,7 +407,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                              "span": (start[row] + low) << 32 | (start[row] + high)})
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in text_parts(batches):
             texts, ids = _restored(batch), batch["doc"].to_numpy(dtype=object)
             edges: dict[int, np.ndarray] = {}
             for i, found in enumerate(batch["spans"]):

@@ -5,7 +5,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 
 from orderlens.llm import prefix_trie, spelling, suffix_index
 
@@ -221,3 +223,13 @@ def test_find_close_matches_a_stack():
     opened = np.flatnonzero(bits)
     excess = np.cumsum(np.array(bits) * 2 - 1)
     assert prefix_trie.find_close(excess, opened).tolist() == [close[i] for i in opened.tolist()]
+
+
+def test_texts_are_worked_on_in_small_parts(monkeypatch):
+    monkeypatch.setattr(suffix_index, "PART_BYTES", 1000)
+    plain = pd.DataFrame({"doc": range(50), "text": ["x" * (100 + 7 * i) for i in range(49)] + ["y" * 5000]})
+    packed = plain.assign(packed=[zstandard.compress(t.encode()) for t in plain["text"]])
+    for batch in (plain, packed.drop(columns="text")):
+        parts = list(suffix_index.text_parts(iter([batch, batch.iloc[:0]])))
+        assert pd.concat(parts).equals(batch)
+        assert all(sum(plain["text"].str.len()[p["doc"]].iloc[1:]) <= 1000 for p in parts) and len(parts) > 10
