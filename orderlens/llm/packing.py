@@ -56,12 +56,13 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str = "doc_id",
-             sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_TEXT) -> DataFrame:
+             sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_TEXT, narrow: bool = False) -> DataFrame:
     """Pieces of at most ``sequence_tokens`` ids of each text and its end id.
 
     Returns ``key``, ``start`` (ids of the text before the piece), ``length``,
     ``doc_tokens``, ``ids`` (32-bit little-endian) and ``mix``, a hash of the
-    document that deals pieces to groups.
+    document that deals pieces to groups. With ``narrow``, the ids of a text
+    that has none above 65,535 take 16 bits, which halves what a shuffle moves.
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer.shared(tokenizer_file)
@@ -71,7 +72,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str
                 rows = []
                 for ids, key_, mix in zip(tokenizer(part), batch["key"].iloc[at:at + len(part)],
                                           batch["mix"].iloc[at:at + len(part)], strict=True):
-                    whole = np.append(ids, end_id).astype("<u4")
+                    whole = np.append(ids, end_id)
+                    whole = whole.astype("<u2" if narrow and whole.max() < 1 << 16 else "<u4")
                     rows += [(key_, lo, min(sequence_tokens, len(whole) - lo), len(whole), whole[lo:lo + sequence_tokens].tobytes(),
                               mix) for lo in range(0, len(whole), sequence_tokens)]
                 at += len(part)
@@ -82,6 +84,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, text: str = "text", key: str
     return plain.mapInPandas(pieces, "key string, start long, length long, doc_tokens long, ids binary, mix long")
 
 
+def widened(ids: bytes, length: int) -> bytes:
+    """``length`` ids as 32-bit numbers, from 16-bit or 32-bit ones."""
+    return ids if len(ids) == 4 * length else np.frombuffer(ids, "<u2").astype("<u4").tobytes()
+
+
 def pack_sequences(docs: DataFrame, tokenizer_file: str | None = None, text: str = "text", key: str = "doc_id",
                    sequence_tokens: int = SEQUENCE_TOKENS, end_id: int = END_OF_TEXT,
                    group_bytes: int = GROUP_BYTES) -> DataFrame:
@@ -103,9 +110,10 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str | None = None, text: str
         group = group.sort_values(["mix", "key", "start"], ignore_index=True)
         bins, offsets = first_fit_decreasing(group["length"].to_numpy(), sequence_tokens)
         number = int(group["group"].iloc[0])
-        return group.drop(columns=["mix", "group"]).assign(sequence_id=(number << 32) + bins, offset=offsets)
+        ids = [widened(i, n) for i, n in zip(group["ids"], group["length"], strict=True)]
+        return group.drop(columns=["mix", "group"]).assign(ids=ids, sequence_id=(number << 32) + bins, offset=offsets)
 
-    dealt = tokenize(docs, path, text, key, sequence_tokens, end_id).withColumn(
+    dealt = tokenize(docs, path, text, key, sequence_tokens, end_id, narrow=True).withColumn(
         "group", F.pmod(F.xxhash64("mix", "start"), F.lit(groups)))
     packed = dealt.groupBy("group").applyInPandas(
         pack, "key string, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long")

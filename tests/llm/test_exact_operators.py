@@ -3,6 +3,7 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,6 +146,12 @@ def test_packing_keeps_every_token(spark, docs, rows, tmp_path):
             at += length
         assert at <= 512
     assert packing.pack_sequences(docs.limit(0), path).count() == 0
+    # Ids that fit into 16 bits are shuffled as such.
+    narrow = packing.tokenize(table, path, sequence_tokens=512, narrow=True).collect()
+    assert all(len(r["ids"]) == 2 * r["length"] for r in narrow)
+    whole = {(r["key"], r["start"], r["ids"]) for r in packing.tokenize(table, path, sequence_tokens=512).collect()}
+    assert {(r["key"], r["start"], packing.widened(r["ids"], r["length"])) for r in narrow} == whole
+    assert packing.widened(np.array([70_000, 2], "<u4").tobytes(), 2) == np.array([70_000, 2], "<u4").tobytes()
 
 
 def test_fingerprints_and_next_texts(spark, rows):
