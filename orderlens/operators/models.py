@@ -115,9 +115,11 @@ def _subset_strategy(n_features: int) -> str:
     return str(max(1, int(math.sqrt(n_features))))
 
 
-#: Tree training setting that changes speed, not the fitted model: a larger
-#: per-executor budget lets each pass over the data split more nodes.
-TREE_SPEED = {"maxMemoryInMB": 1024}
+#: Tree training settings that change speed, not the fitted model: a larger
+#: per-executor budget lets each pass over the data split more nodes, and rows
+#: that keep their node of every tree need not walk down all trees again on each
+#: level. These nodes stay in the cache and are not written to checkpoints.
+TREE_SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True, "checkpointInterval": -1}
 
 
 def churn_candidates(n_train: int, n_features: int = 3, seed: int = DEFAULTS.seed) -> dict:

@@ -123,3 +123,14 @@ def test_training_rows_are_spread_evenly_and_in_a_fixed_order(spark):
     spread = md.spread_rows(df, 35_000).rdd.map(lambda r: r[0]).glom().collect()
     assert len(spread) == 4 and max(map(len, spread)) < 10_000
     assert spread == md.spread_rows(df.repartition(7), 35_000).rdd.map(lambda r: r[0]).glom().collect()
+
+
+def test_tree_rows_keep_their_nodes_and_the_model_stays_the_same(spark, planted):
+    """Rows are not sent down all trees again on each level, and the trees are those of a fit that does so."""
+    trees = [*md.churn_candidates(900).values(), *md.repeat_candidates(900).values(), md.retention_forest(9)]
+    trees = [t for t in trees if t.hasParam("maxDepth")]
+    assert len(trees) == 5 and all(t.getCacheNodeIds() and t.getCheckpointInterval() == -1 for t in trees)
+    forest = md.churn_candidates(900)["random_forest"].setNumTrees(10)
+    inputs = ["Recency", "Frequency", "Monetary"]
+    kept, walked = (md.numeric_pipeline(inputs, forest.setCacheNodeIds(keep), "Churn").fit(planted) for keep in (True, False))
+    assert kept.stages[-1].toDebugString.split("\n")[1:] == walked.stages[-1].toDebugString.split("\n")[1:]
