@@ -490,13 +490,15 @@ def new_buyer_scoring(spark: SparkSession, data_dir: str, run_dir: str | None =
     """
     run_dir = _finished(spark, run_dir, "retention_model_scored", "retention_90", retention_90_train_score, data_dir)
     c = _source(spark, data_dir, ["shop_orders", "customers", "order_items", "payments", "reviews", "products"])
-    buyers = rt.first_order_facts(rt.new_buyers(c["shop_orders"], c["customers"]), c["shop_orders"], c["order_items"],
-                                  c["payments"], c["reviews"], c["products"])
+    new = materialize(rt.new_buyers(c["shop_orders"], c["customers"]))  # every child table is cut to their orders
+    buyers = rt.first_order_facts(new, c["shop_orders"], c["order_items"], c["payments"], c["reviews"], c["products"])
     filled = rt.fill_first_order_facts(buyers, _read_json(spark, _path(run_dir, "models", "retention_fills.json")))
     model = PipelineModel.load(_path(run_dir, "models", "retention_random_forest"))
-    return md.positive_probability(model.transform(filled), "Repeat_Probability").select(
+    scored = md.positive_probability(model.transform(filled), "Repeat_Probability").select(
         "customer_unique_id", "first_order_id", "first_order_date", "days_since_first_order", "category", "order_value",
-        "review_score", "delivery_days", "Repeat_Probability").orderBy(F.desc("Repeat_Probability"), "customer_unique_id")
+        "review_score", "delivery_days", "Repeat_Probability")
+    # A sort reads its input twice, first to find ranges.
+    return materialize(scored).orderBy(F.desc("Repeat_Probability"), "customer_unique_id")
 
 
 def churn_forecast_train_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 90) -> DataFrame:

@@ -101,6 +101,12 @@ def test_new_buyers_are_scored_alone_as_together(spark, data, retention_run):
     assert {r["category"] for r in rows} <= kept | {"other"}
 
 
+def test_new_buyers_are_scored_once_before_they_are_sorted(spark, data, retention_run, capsys):
+    jobs.new_buyer_scoring(spark, data, retention_run).explain()
+    plan = capsys.readouterr().out
+    assert "Sort" in plan and "Join" not in plan and "UDF" not in plan
+
+
 def test_forecast_sees_nothing_after_its_date(spark, data, tmp_out):
     c = load_catalog(spark, data, ["shop_orders", "customers", "order_items"])
     base = sg.churn_forecast_base(c["shop_orders"], c["customers"], c["order_items"])
