@@ -218,22 +218,37 @@ class SuffixLevels:
 
 
 def _shared_strings(data: bytes, sizes: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and piece of the strings whose hash several documents have, in order of the pieces."""
+    """Position and piece of the strings whose hash several documents have, in order of the pieces.
+
+    Strings are sorted one range of hashes at a time, since a sort of all of them would take far more
+    memory than their hashes.
+    """
     ends, begins = np.cumsum(sizes), np.cumsum(sizes) - sizes
-    at, piece = _expand(begins, ends - length + 1)
-    hashes, lo = [], 0
+    last = np.cumsum(sizes - length + 1)
+    first = last - sizes + length - 1
+    h, lo = np.empty(last[-1], np.uint64), 0
     while lo < len(sizes):
         hi = max(int(np.searchsorted(ends, begins[lo] + CHUNK_BYTES)), lo + 1)
-        h = string_hashes(np.frombuffer(data, np.uint8, ends[hi - 1] - begins[lo], begins[lo]), length)
-        hashes.append(h[_expand(begins[lo:hi] - begins[lo], ends[lo:hi] - begins[lo] - length + 1)[0]])
+        part = string_hashes(np.frombuffer(data, np.uint8, ends[hi - 1] - begins[lo], begins[lo]), length)
+        h[first[lo]:last[hi - 1]] = part[_expand(begins[lo:hi] - begins[lo], ends[lo:hi] - begins[lo] - length + 1)[0]]
         lo = hi
-    h = np.concatenate(hashes)
-    order = np.argsort(h)
-    h, owner = h[order], docs[piece[order]]
-    first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
-    several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
-    kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(h))))])
-    return at[kept], piece[kept]
+    ranges = (h >> np.uint64(58)).astype(np.uint8)
+    by_range = np.argsort(ranges, kind="stable")
+    piece = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes - length + 1)
+    shared, done = np.zeros(len(h), bool), 0
+    for size in np.bincount(ranges):
+        at = by_range[done:done + size]
+        done += size
+        if size:
+            at = at[np.argsort(h[at])]
+            same, owner = h[at], docs[piece[at]]
+            new = np.flatnonzero(np.append(True, same[1:] != same[:-1]))
+            several = np.minimum.reduceat(owner, new) != np.maximum.reduceat(owner, new)
+            shared[at] = np.repeat(several, np.diff(np.append(new, size)))
+    del h, by_range
+    found, piece = np.flatnonzero(shared), piece[shared]
+    found += (begins - first)[piece]
+    return found, piece
 
 
 def repeated_strings(pieces: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

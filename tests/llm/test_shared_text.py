@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_texts_are_shuffled_compressed_and_once(spark):
     assert "ReusedExchange" in plan
 
 
+def test_comparing_strings_takes_little_more_memory_than_their_hashes():
+    rng = np.random.default_rng(3)
+    pieces = [rng.integers(97, 123, 100_000, dtype=np.uint8).tobytes() for _ in range(20)]
+    pieces[7] = pieces[7][:500] + pieces[2][1000:1100] + pieces[7][600:]
+    tracemalloc.start()
+    piece, at = suffix_index.repeated_strings(pieces, np.arange(20), 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (piece.tolist(), at.tolist()) == ([7] * 51, list(range(500, 551)))
+    assert peak < 48 * sum(map(len, pieces))
+
+
 def test_suffix_levels_merge_geometrically():
     rng = np.random.default_rng(1)
     index, held = suffix_index.SuffixLevels(), set()
